@@ -14,9 +14,14 @@ from pyspark.sql import functions as F
 from merchlink.functions.text import confidence_pct
 
 
-def survivor_order() -> Column:
-    """The ordering key of golden rows: smaller is preferred."""
+def survivor_order(tie_breakers=()) -> Column:
+    """The ordering key of golden rows: smaller is preferred.  ``tie_breakers`` (the
+    remaining columns, ascending, NULLs last) make the choice among otherwise equal
+    rows deterministic."""
     pct = confidence_pct("confidence")
+    extra = []
+    for i, c in enumerate(tie_breakers):
+        extra += [F.col(c).isNull().alias(f"_t{i}0"), F.col(c).alias(f"_t{i}")]
     return F.struct(
         F.col("rank").isNull().alias("_r0"),
         F.col("rank").alias("_r"),
@@ -26,16 +31,24 @@ def survivor_order() -> Column:
         F.col("surr_key").alias("_s"),
         F.col("place_id").isNull().alias("_p0"),
         F.col("place_id").alias("_p"),
+        *extra,
     )
 
 
+RANKING = ("rank", "confidence", "surr_key", "place_id")
+
+
+def _tie_breakers(cols, entity_col):
+    return [c for c in cols if c not in RANKING and c != entity_col]
+
+
 def one_per_entity(golden: DataFrame, entity_col: str = "entity_id") -> DataFrame:
     """Exactly one row per non-NULL entity id (rows with NULL ids are dropped)."""
     cols = golden.columns
     best = (
         golden.where(F.col(entity_col).isNotNull())
         .groupBy(entity_col)
-        .agg(F.min_by(F.struct(*cols), survivor_order()).alias("_g"))
+        .agg(F.min_by(F.struct(*cols), survivor_order(_tie_breakers(cols, entity_col))).alias("_g"))
     )
     return best.select(*[F.col(f"_g.{c}").alias(c) for c in cols])
 
