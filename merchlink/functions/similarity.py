@@ -1,10 +1,12 @@
 """String measures for scoring candidate pairs.
 
-Levenshtein, Dice and cosine are built-in Spark expressions and run in the JVM.
-The dynamic-programming measures (Damerau-Levenshtein, optimal string alignment,
-Jaro-Winkler and its loose variant, longest common subsequence) have no built-in,
-so they are Arrow-batched pandas UDFs over small pure-Python kernels; each batch
-scores every distinct (a, b) pair once, which pays off for chain names that repeat.
+Levenshtein and Dice are built-in Spark expressions and run in the JVM.  The
+dynamic-programming measures (Damerau-Levenshtein, optimal string alignment,
+Jaro-Winkler and its loose variant, longest common subsequence) and the
+character-count cosine have no built-in, so they are Arrow-batched pandas UDFs over
+small pure-Python kernels; each batch scores every distinct (a, b) pair once, which
+pays off for chain names and cities that repeat.  The edit distances first drop
+the common prefix and suffix, so long, nearly equal names stay cheap.
 
 All measures compare Unicode code points, case-sensitively.  A NULL input gives
 NULL; the empty-string cases follow the table in each function's docstring.
@@ -12,8 +14,10 @@ NULL; the empty-string cases follow the table in each function's docstring.
 
 from __future__ import annotations
 
+import math
 import sys
 from bisect import bisect_left
+from collections import Counter
 from collections.abc import Callable
 from dataclasses import dataclass
 
@@ -52,68 +56,73 @@ def dice_chars(a: str | Column, b: str | Column) -> Column:
 
 
 def cosine_chars(a: str | Column, b: str | Column) -> Column:
-    """Cosine of character-count vectors.  Both empty: 1; one empty: 0; anagrams: 1."""
-    a, b = col_(a), col_(b)
-    ca, cb = chars(a), chars(b)
-
-    def count_in(arr: Column, ch: Column) -> Column:
-        return F.size(F.filter(arr, lambda x: x == ch))
-
-    dot = F.aggregate(F.array_distinct(ca), F.lit(0).cast("bigint"), lambda acc, ch: acc + count_in(ca, ch) * count_in(cb, ch))
-    sq_a = F.aggregate(F.array_distinct(ca), F.lit(0).cast("bigint"), lambda acc, ch: acc + count_in(ca, ch) * count_in(ca, ch))
-    sq_b = F.aggregate(F.array_distinct(cb), F.lit(0).cast("bigint"), lambda acc, ch: acc + count_in(cb, ch) * count_in(cb, ch))
-    la, lb = F.length(a), F.length(b)
-    return (
-        F.when(a.isNull() | b.isNull(), F.lit(None).cast("double"))
-        .when((la == 0) & (lb == 0), F.lit(1.0))
-        .when((la == 0) | (lb == 0), F.lit(0.0))
-        .otherwise(dot / (F.sqrt(sq_a.cast("double")) * F.sqrt(sq_b.cast("double"))))
-    )
+    """Cosine of character-count vectors.  Both empty: 1; one empty: 0; anagrams: 1.
+
+    Counting characters with nested higher-order functions costs one interpreted
+    lambda call per character pair, so this runs as a batch UDF over ``Counter``s."""
+    return _cosine_udf(col_(a), col_(b))
 
 
 # ---------------------------------------------------------------- Python kernels
 
 
+def strip_common_affix(a: str, b: str) -> tuple[str, str]:
+    """Drop the common prefix and suffix; edit distances of the rest are unchanged."""
+    n = min(len(a), len(b))
+    i = 0
+    while i < n and a[i] == b[i]:
+        i += 1
+    a, b = a[i:], b[i:]
+    n -= i
+    j = 0
+    while j < n and a[-1 - j] == b[-1 - j]:
+        j += 1
+    return (a[: len(a) - j], b[: len(b) - j]) if j else (a, b)
+
+
 def damerau_distance(a: str, b: str) -> int:
     """Unrestricted Damerau-Levenshtein distance (Lowrance and Wagner, 1975)."""
+    a, b = strip_common_affix(a, b)
     la, lb = len(a), len(b)
     if la == 0 or lb == 0:
         return la + lb
+    codes: dict[str, int] = {}
+    ca = [codes.setdefault(ch, len(codes)) for ch in a]
+    cb = [codes.setdefault(ch, len(codes)) for ch in b]
+    last_row = [0] * len(codes)
     inf = la + lb
-    last_row: dict[str, int] = {}
-    d = [[0] * (lb + 2) for _ in range(la + 2)]
-    d[0][0] = inf
-    for i in range(la + 1):
-        d[i + 1][0] = inf
-        d[i + 1][1] = i
-    for j in range(lb + 1):
-        d[0][j + 1] = inf
-        d[1][j + 1] = j
+    d = [[inf] * (lb + 2), [inf, *range(lb + 1)]]
+    d += [[inf, i] + [0] * lb for i in range(1, la + 1)]
     for i in range(1, la + 1):
-        ai = a[i - 1]
+        x = ca[i - 1]
         last_col = 0
         row, up = d[i + 1], d[i]
         for j in range(1, lb + 1):
-            bj = b[j - 1]
-            i1 = last_row.get(bj, 0)
+            y = cb[j - 1]
+            i1 = last_row[y]
             j1 = last_col
-            if ai == bj:
-                cost = 0
+            if x == y:
+                v = up[j]
                 last_col = j
             else:
-                cost = 1
-            row[j + 1] = min(
-                up[j] + cost,
-                row[j] + 1,
-                up[j + 1] + 1,
-                d[i1][j1] + (i - i1 - 1) + 1 + (j - j1 - 1),
-            )
-        last_row[ai] = i
+                v = up[j] + 1
+            t = row[j] + 1
+            if t < v:
+                v = t
+            t = up[j + 1] + 1
+            if t < v:
+                v = t
+            t = d[i1][j1] + (i - i1) + (j - j1) - 1
+            if t < v:
+                v = t
+            row[j + 1] = v
+        last_row[x] = i
     return d[la + 1][lb + 1]
 
 
 def osa_distance(a: str, b: str) -> int:
     """Optimal string alignment distance: adjacent transpositions, no substring edited twice."""
+    a, b = strip_common_affix(a, b)
     la, lb = len(a), len(b)
     if la == 0 or lb == 0:
         return la + lb
@@ -132,6 +141,15 @@ def osa_distance(a: str, b: str) -> int:
     return prev[lb]
 
 
+def cosine_counts(a: str, b: str) -> float:
+    """Cosine of the two strings' character-count vectors (both empty 1, one empty 0)."""
+    if not a or not b:
+        return 1.0 if not a and not b else 0.0
+    ca, cb = Counter(a), Counter(b)
+    dot = sum(n * cb.get(ch, 0) for ch, n in ca.items())
+    return dot / (math.sqrt(sum(n * n for n in ca.values())) * math.sqrt(sum(n * n for n in cb.values())))
+
+
 def lcs_length(a: str, b: str) -> int:
     """Length of the longest common subsequence, bit-parallel (Hyyro, 2004)."""
     if not a or not b:
@@ -243,6 +261,7 @@ _damerau_udf = pandas_udf(_batch(damerau_distance, "Int32"), IntegerType())
 _osa_udf = pandas_udf(_batch(osa_distance, "Int32"), IntegerType())
 _lcs_udf = pandas_udf(_batch(lcs_length, "Int32"), IntegerType())
 _jw_udf = pandas_udf(_batch(jaro_winkler, "float64"), DoubleType())
+_cosine_udf = pandas_udf(_batch(cosine_counts, "float64"), DoubleType())
 _jw_loose_udf = pandas_udf(_batch(jaro_winkler_loose, "float64"), DoubleType())
 
 

@@ -27,6 +27,41 @@ def levenshtein(a, b):
     return prev[-1]
 
 
+def damerau_dp(a, b):
+    """Plain Lowrance-Wagner table, no shortcuts."""
+    la, lb = len(a), len(b)
+    if not la or not lb:
+        return la + lb
+    last, inf = {}, la + lb
+    d = [[0] * (lb + 2) for _ in range(la + 2)]
+    d[0][0] = inf
+    for i in range(la + 1):
+        d[i + 1][0], d[i + 1][1] = inf, i
+    for j in range(lb + 1):
+        d[0][j + 1], d[1][j + 1] = inf, j
+    for i in range(1, la + 1):
+        db = 0
+        for j in range(1, lb + 1):
+            i1, j1 = last.get(b[j - 1], 0), db
+            cost = 1
+            if a[i - 1] == b[j - 1]:
+                cost, db = 0, j
+            d[i + 1][j + 1] = min(d[i][j] + cost, d[i + 1][j] + 1, d[i][j + 1] + 1, d[i1][j1] + (i - i1 - 1) + 1 + (j - j1 - 1))
+        last[a[i - 1]] = i
+    return d[la + 1][lb + 1]
+
+
+def osa_dp(a, b):
+    """Plain optimal-string-alignment table, no shortcuts."""
+    d = [[i + j if i * j == 0 else 0 for j in range(len(b) + 1)] for i in range(len(a) + 1)]
+    for i in range(1, len(a) + 1):
+        for j in range(1, len(b) + 1):
+            d[i][j] = min(d[i - 1][j] + 1, d[i][j - 1] + 1, d[i - 1][j - 1] + (a[i - 1] != b[j - 1]))
+            if i > 1 and j > 1 and a[i - 1] == b[j - 2] and a[i - 2] == b[j - 1]:
+                d[i][j] = min(d[i][j], d[i - 2][j - 2] + 1)
+    return d[len(a)][len(b)]
+
+
 def lcs_dp(a, b):
     prev = [0] * (len(b) + 1)
     for x in a:
@@ -94,7 +129,10 @@ def test_empty_and_null_cases(spark):
 @settings(max_examples=300, deadline=None)
 @given(st.text(alphabet="abcA é", max_size=9), st.text(alphabet="abcA é", max_size=9))
 def test_distance_order_and_lcs(a, b):
+    assert sim.damerau_distance(a, b) == damerau_dp(a, b)
+    assert sim.osa_distance(a, b) == osa_dp(a, b)
     assert sim.damerau_distance(a, b) <= sim.osa_distance(a, b) <= levenshtein(a, b)
+    assert sim.cosine_counts(a, b) == pytest.approx(sim.cosine_counts(b, a))
     assert sim.lcs_length(a, b) == lcs_dp(a, b)
     assert sim.lcs_length(a, a) == len(a)
 
