@@ -218,8 +218,8 @@ def match_profiles(records: DataFrame) -> DataFrame:
 
 
 def choose_tiers(profiles: DataFrame, gates: DataFrame, tiers: Sequence[Tier] = DEFAULT_TIERS) -> DataFrame:
-    """The first accepted tier per match profile (NULL when none), with its key and
-    candidate count."""
+    """The first accepted tier per match profile, with its key and candidate count.
+    Profiles without an accepted tier are absent."""
     per_tier = F.array(
         *[
             F.struct(
@@ -236,9 +236,7 @@ def choose_tiers(profiles: DataFrame, gates: DataFrame, tiers: Sequence[Tier] =
     accepted = tried.join(gates.where("accepted"), ["tier", "tkey"]).groupBy(*profiles.columns).agg(
         F.min_by(F.struct("tier", "tkey", "n_candidates"), "tier").alias("_w")
     )
-    return profiles.join(accepted, list(profiles.columns), "left").select(
-        *profiles.columns, "_w.tier", "_w.tkey", F.coalesce("_w.n_candidates", F.lit(0)).alias("n_candidates")
-    )
+    return accepted.select(*profiles.columns, "_w.tier", "_w.tkey", "_w.n_candidates")
 
 
 def tiered_match(records: DataFrame, places: DataFrame, tiers: Sequence[Tier] = DEFAULT_TIERS) -> DataFrame:
@@ -251,7 +249,7 @@ def tiered_match(records: DataFrame, places: DataFrame, tiers: Sequence[Tier] =
     candidates = tier_candidates(places, tiers)
     gates = tier_gates(candidates)
     chosen = choose_tiers(match_profiles(records), gates, tiers)
-    emitted = chosen.join(candidates.drop("is_est"), ["tier", "tkey"], "left")
+    emitted = chosen.join(candidates.drop("is_est"), ["tier", "tkey"])
     prof_cols = [f"m_{f}" for f in MATCH_FIELDS]
     out = records.join(emitted, prof_cols, "left")
     return out.withColumn(
@@ -264,7 +262,8 @@ def tier_per_record(records: DataFrame, places: DataFrame, tiers: Sequence[Tier]
     expanding candidates."""
     candidates = tier_candidates(places, tiers)
     chosen = choose_tiers(match_profiles(records), tier_gates(candidates), tiers)
-    return records.join(chosen.drop("tkey"), [f"m_{f}" for f in MATCH_FIELDS], "left")
+    out = records.join(chosen.drop("tkey"), [f"m_{f}" for f in MATCH_FIELDS], "left")
+    return out.withColumn("n_candidates", F.coalesce("n_candidates", F.lit(0)))
 
 
 # ------------------------------------------------------------------ stored searches
