@@ -26,13 +26,14 @@ def merchant_records(spark: SparkSession, data_dir: str) -> DataFrame:
 def unique_merchant_records(spark: SparkSession, data_dir: str, cols: list[str] | None = None) -> DataFrame:
     """Merchant records with whole-row repeats collapsed: one per (source_file, line_no).
 
-    Rows equal in (source_file, line_no) are copies, so any one of them stands for all.
-    Pruning to ``cols`` first keeps the shuffle narrow.
+    Rows equal in (source_file, line_no) are whole copies, so a plain ``distinct`` over
+    the pruned columns collapses them: a hash aggregate that combines map-side, with
+    no per-key buffers to sort.
     """
     df = merchant_records(spark, data_dir)
     if cols is not None:
         df = df.select(*dict.fromkeys([*RECORD_ID, *cols]))
-    return df.dropDuplicates(list(RECORD_ID))
+    return df.distinct()
 
 
 def write_and_read_parquet(df: DataFrame, name: str) -> DataFrame:

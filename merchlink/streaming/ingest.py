@@ -9,7 +9,8 @@ uncommitted batch.
 
 Nothing is dropped for lateness: repeated lines are removed by key against what
 earlier batches committed (no watermark), and master versions are chosen by an
-order-independent merge, so a late or stale delivery lands where it belongs.
+order-independent merge, so a late or stale delivery lands where it belongs.  The
+master is bucketed by rec_id and a batch rewrites only the buckets it touches.
 """
 
 from __future__ import annotations
@@ -25,6 +26,8 @@ from merchlink.operators.quality import DEFAULT_ROLES, PASS_MESSAGE, validate_re
 from merchlink.sources.fs import child_dirs, committed_children, is_dir
 
 RECORD_KEY = ("source_file", "line_no")
+# Hash buckets of the stream outputs: a micro-batch reads and rewrites only the buckets it touches.
+DEFAULT_BUCKETS = 64
 _BATCH = re.compile(r"batch=(\d+)$")
 
 
@@ -40,14 +43,6 @@ def committed_batches(spark: SparkSession, table_dir: str) -> dict[int, str]:
     return out
 
 
-def read_committed(spark: SparkSession, table_dir: str, schema, below: int | None = None) -> DataFrame:
-    """The union of committed batches (only those with id < ``below`` when given)."""
-    paths = [p for b, p in sorted(committed_batches(spark, table_dir).items()) if below is None or b < below]
-    if not paths:
-        return spark.createDataFrame([], schema)
-    return spark.read.schema(schema).parquet(*paths)
-
-
 def file_stream(spark: SparkSession, source: str, schema, max_files_per_trigger: int | None = None) -> DataFrame:
     """A Parquet file stream over a table folder; a single-file table is streamed from
     its parent folder with a file-name filter."""
@@ -60,10 +55,6 @@ def file_stream(spark: SparkSession, source: str, schema, max_files_per_trigger:
     return reader.option("pathGlobFilter", name).parquet(parent)
 
 
-def _write_attempt(df: DataFrame, table_dir: str, batch_id: int) -> None:
-    df.write.parquet(f"{table_dir.rstrip('/')}/batch={batch_id:012d}/attempt-{uuid.uuid4().hex}")
-
-
 # ------------------------------------------------------------------ validated ingest
 
 VALIDATED_COLUMNS = ("source_file", "line_no", "rec_id", *DEFAULT_ROLES.fields(), "loaded_at", "comments")
@@ -72,28 +63,61 @@ VALIDATED_COLUMNS = ("source_file", "line_no", "rec_id", *DEFAULT_ROLES.fields()
 def label_batch(batch: DataFrame) -> DataFrame:
     """One row per record key in the batch, cleaned and labelled."""
     labelled = validate_records(batch.select(*RECORD_KEY, "rec_id", *DEFAULT_ROLES.fields(), "loaded_at"))
-    return labelled.dropDuplicates(list(RECORD_KEY)).select(*VALIDATED_COLUMNS)
+    # Rows sharing a record key are whole copies, so their labelled rows are equal too.
+    return labelled.select(*VALIDATED_COLUMNS).distinct()
 
 
-def ingest_batch(spark: SparkSession, batch: DataFrame, batch_id: int, out_dir: str) -> None:
+def ingest_batch(spark: SparkSession, batch: DataFrame, batch_id: int, out_dir: str, buckets: int = DEFAULT_BUCKETS) -> None:
     """Append a micro-batch: keys already committed by earlier batches are skipped,
-    passing rows go to ``validated``, the others to ``quarantine``."""
-    labelled = label_batch(batch)
-    schema = labelled.schema
-    seen = read_committed(spark, f"{out_dir}/validated", schema, below=batch_id).unionByName(
-        read_committed(spark, f"{out_dir}/quarantine", schema, below=batch_id)
-    )
-    fresh = labelled.join(seen.select(*RECORD_KEY), list(RECORD_KEY), "left_anti").persist()
+    passing rows go to ``validated``, the others to ``quarantine``.
+
+    Output is partitioned by a hash bucket of the record key, so the check against
+    earlier batches reads only the buckets this batch touches."""
+    labelled = label_batch(batch).withColumn("_bucket", _key_bucket(buckets)).persist()
     try:
-        _write_attempt(fresh.where(F.col("comments") == PASS_MESSAGE), f"{out_dir}/validated", batch_id)
-        _write_attempt(fresh.where(F.col("comments") != PASS_MESSAGE), f"{out_dir}/quarantine", batch_id)
+        touched = [r._bucket for r in labelled.select("_bucket").distinct().collect()]
+        seen = _committed_keys(spark, f"{out_dir}/validated", batch_id, touched).unionByName(
+            _committed_keys(spark, f"{out_dir}/quarantine", batch_id, touched)
+        )
+        # One writer per bucket keeps a micro-batch to one file per touched bucket.
+        fresh = labelled.join(seen, [*RECORD_KEY, "_bucket"], "left_anti").repartition("_bucket")
+        for name, keep in (("validated", F.col("comments") == PASS_MESSAGE), ("quarantine", F.col("comments") != PASS_MESSAGE)):
+            fresh.where(keep).write.partitionBy("_bucket").parquet(
+                f"{out_dir}/{name}/batch={batch_id:012d}/attempt-{uuid.uuid4().hex}"
+            )
     finally:
-        fresh.unpersist()
+        labelled.unpersist()
+
+
+def _key_bucket(buckets: int):
+    return F.pmod(F.xxhash64(*[F.col(c) for c in RECORD_KEY]), F.lit(buckets)).cast("int")
+
+
+def _committed_keys(spark: SparkSession, table_dir: str, below: int, touched: list[int]) -> DataFrame:
+    """Record keys of earlier committed batches, read from the touched buckets only."""
+    paths = [p for b, p in sorted(committed_batches(spark, table_dir).items()) if b < below]
+    if not paths or not touched:
+        return spark.createDataFrame([], "source_file string, line_no bigint, _bucket int")
+    frames = [spark.read.option("basePath", p).parquet(p).where(F.col("_bucket").isin(touched)) for p in paths]
+    keys = frames[0].select(*RECORD_KEY, "_bucket")
+    for f in frames[1:]:
+        keys = keys.unionByName(f.select(*RECORD_KEY, "_bucket"))
+    return keys
 
 
 def validated_table(spark: SparkSession, out_dir: str, schema) -> DataFrame:
     """Everything ingested so far: validated and quarantined rows."""
-    return read_committed(spark, f"{out_dir}/validated", schema).unionByName(read_committed(spark, f"{out_dir}/quarantine", schema))
+    parts = [
+        spark.read.schema(schema).parquet(p).select(*schema.fieldNames())
+        for name in ("validated", "quarantine")
+        for _, p in sorted(committed_batches(spark, f"{out_dir}/{name}").items())
+    ]
+    if not parts:
+        return spark.createDataFrame([], schema)
+    out = parts[0]
+    for part in parts[1:]:
+        out = out.unionByName(part)
+    return out
 
 
 def stream_validated_ingest(spark: SparkSession, source_dir: str, schema, out_dir: str, checkpoint_dir: str,
@@ -112,20 +136,54 @@ def stream_validated_ingest(spark: SparkSession, source_dir: str, schema, out_di
 
 
 # ------------------------------------------------------------------ master upsert
+#
+# The master is split into buckets by a hash of rec_id.  A micro-batch rewrites only
+# the buckets it touches; each version's manifest (bucket -> folder) is written last
+# and commits the version, so untouched buckets are shared between versions.
+
+def bucket_of(key: str, buckets: int):
+    return F.pmod(F.xxhash64(F.col(key)), F.lit(buckets)).cast("int")
+
+
+def _manifest(spark: SparkSession, master_dir: str, below: int | None = None) -> dict[int, str]:
+    versions = {b: p for b, p in committed_batches(spark, f"{master_dir}/manifests").items() if below is None or b < below}
+    if not versions:
+        return {}
+    return {r.bucket: r.path for r in spark.read.parquet(versions[max(versions)]).collect()}
 
 
-def upsert_batch(spark: SparkSession, batch: DataFrame, batch_id: int, master_dir: str, key: str = "rec_id") -> None:
-    """Merge a micro-batch into the latest committed master version below this batch."""
-    versions = {b: p for b, p in committed_batches(spark, master_dir).items() if b < batch_id}
-    master = spark.read.parquet(versions[max(versions)]) if versions else None
-    _write_attempt(merge_into_master(master, batch, key), master_dir, batch_id)
+def upsert_batch(spark: SparkSession, batch: DataFrame, batch_id: int, master_dir: str, key: str = "rec_id",
+                 buckets: int = DEFAULT_BUCKETS) -> None:
+    """Merge a micro-batch into the master version left by the batches before it,
+    rewriting only the buckets the batch touches."""
+    staged = batch.withColumn("_bucket", bucket_of(key, buckets)).persist()
+    try:
+        touched = sorted(r._bucket for r in staged.select("_bucket").distinct().collect())
+        if not touched:
+            return
+        previous = _manifest(spark, master_dir, below=batch_id)
+        old_paths = [previous[b] for b in touched if b in previous]
+        new_rows = staged.drop("_bucket")
+        old = spark.read.schema(new_rows.schema).parquet(*old_paths) if old_paths else None
+        merged = merge_into_master(old, new_rows, key).withColumn("_bucket", bucket_of(key, buckets))
+        attempt = f"{master_dir}/data/batch={batch_id:012d}/attempt-{uuid.uuid4().hex}"
+        merged.write.partitionBy("_bucket").parquet(attempt)
+        manifest = dict(previous)
+        manifest.update({b: f"{attempt}/_bucket={b}" for b in touched})
+        rows = sorted(manifest.items())
+        spark.createDataFrame(rows, "bucket int, path string").coalesce(1).write.parquet(
+            f"{master_dir}/manifests/batch={batch_id:012d}/attempt-{uuid.uuid4().hex}"
+        )
+    finally:
+        staged.unpersist()
 
 
 def latest_master(spark: SparkSession, master_dir: str, schema) -> DataFrame:
-    versions = committed_batches(spark, master_dir)
-    if not versions:
+    """The master as of the last committed version."""
+    paths = sorted(_manifest(spark, master_dir).values())
+    if not paths:
         return spark.createDataFrame([], schema)
-    return spark.read.parquet(versions[max(versions)])
+    return spark.read.schema(schema).parquet(*paths)
 
 
 def stream_master_upsert(spark: SparkSession, source_dir: str, schema, master_dir: str, checkpoint_dir: str,
