@@ -1,16 +1,18 @@
 """Rule-based segmentation of one-line US addresses into 25 labelled parts.
 
 The labels are those of the common statistical US address tagger.  Parsing here is
-a fixed set of regular expressions (JVM-side, no Python) over small lexicons of
-USPS street suffixes, directionals, unit designators and state codes:
+a fixed set of anchored regular expressions and array functions (JVM-side, no
+Python) over small lexicons of USPS street suffixes, directionals, unit designators
+and state codes:
 
 1. a leading ``C/O name`` is the Recipient;
 2. a trailing 5-digit zip (optionally +4) is the ZipCode, and a state code before
    it the StateName;
 3. with commas, the last remaining part is the PlaceName and the rest the street;
    without, the street ends at its first suffix (and unit), the rest is the place;
-4. the street is a PO box, or number, pre-directional, name, suffix,
-   post-directional and unit; ``&`` joins two streets of an intersection.
+4. the street is a PO box, or its tokens are labelled: unit, post-directional and
+   suffix from the end, number, pre-directional, pre-modifier and pre-type from the
+   front, the rest is the name; ``&`` joins two streets of an intersection.
 
 Labels this grammar never produces (landmark, building, box group, sub-address,
 number prefix) are empty.  Values keep the input's case; runs of whitespace are
@@ -20,10 +22,9 @@ trained tagger.
 
 from __future__ import annotations
 
-from pyspark.sql import Column
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from merchlink.functions.text import col_
 
 # The 25 labels, in output order.
 LABELS = (
@@ -47,7 +48,7 @@ DIRECTIONALS = ("NORTHEAST", "NORTHWEST", "SOUTHEAST", "SOUTHWEST", "NORTH", "SO
 # Unit designators that take an identifier.
 OCCUPANCY_TYPES = ("APARTMENT", "APT", "SUITE", "STE", "UNIT", "ROOM", "RM", "FLOOR", "FL", "DEPT", "LOT", "SPACE", "SPC", "TRLR", "#")
 # Street types that stand before the name (AVENUE B, HIGHWAY 9).
-PRE_TYPES = ("AVENUE", "HIGHWAY", "HWY", "ROUTE", "RTE", "COUNTY ROAD")
+PRE_TYPES = ("AVENUE", "HIGHWAY", "HWY", "ROUTE", "RTE")
 PRE_MODIFIERS = ("OLD", "NEW")
 # US state and territory codes.
 STATE_CODES = (
@@ -67,18 +68,6 @@ _DIR = _alt(DIRECTIONALS)
 _OCC = _alt(OCCUPANCY_TYPES)
 _OCC_RE = rf"(?:(?:{_OCC})\b|\#)"
 
-# number, number suffix, pre-directional, pre-modifier, pre-type, name, post-type,
-# post-directional, unit type, unit id
-STREET_RE = (
-    r"(?i)^(?:([0-9]+[A-Z]?)\s+)?(?:(1/2)\s+)?"
-    rf"(?:({_DIR})\s+(?=\S+))?"
-    rf"(?:({_alt(PRE_MODIFIERS)})\s+(?=\S+))?"
-    rf"(?:({_alt(PRE_TYPES)})\s+(?=\S+\s*$|\S+\s+(?:{_OCC})))?"
-    r"(.*?)"
-    rf"(?:\s+({_TYPE}))?"
-    rf"(?:\s+({_DIR}))?"
-    rf"(?:\s*((?:{_OCC})\b|\#)\s*([A-Z0-9-]+))?\s*$"
-)
 BOX_RE = rf"(?i)^({_alt(BOX_TYPES)})\s*([A-Z0-9-]+)\s*$"
 # A street without commas ends at its first suffix (plus an optional directional and unit).
 STREET_THEN_PLACE_RE = (
@@ -88,76 +77,140 @@ STREET_THEN_PLACE_RE = (
 BOX_THEN_PLACE_RE = rf"(?i)^((?:{_alt(BOX_TYPES)})\s*[A-Z0-9-]+)\s+(\S.*)$"
 
 
-def _street_parts(street: Column) -> dict[str, Column]:
-    def g(i: int) -> Column:
-        return F.regexp_extract(street, STREET_RE, i)
-
-    return {
-        "AddressNumber": g(1),
-        "AddressNumberSuffix": g(2),
-        "StreetNamePreDirectional": g(3),
-        "StreetNamePreModifier": g(4),
-        "StreetNamePreType": g(5),
-        "StreetName": g(6),
-        "StreetNamePostType": g(7),
-        "StreetNamePostDirectional": g(8),
-        "OccupancyType": g(9),
-        "OccupancyIdentifier": g(10),
-    }
-
-
-def segment_address(c: str | Column) -> Column:
-    """A struct of the 25 labelled parts of a one-line address ('' when absent)."""
-    s = F.trim(F.regexp_replace(F.coalesce(col_(c), F.lit("")), r"\s+", " "))
-    recipient = F.regexp_extract(s, r"(?i)^(C/O\s+[^0-9,]*?)\s*(?=[0-9]|,|$|(?:P\.?\s*O\.?\s*)?BOX\b)", 1)
-    rest = F.trim(F.regexp_replace(F.substring(s, F.length(recipient) + 1, 1 << 30), r"^\s*,\s*", ""))
-    zip_code = F.regexp_extract(rest, r"([0-9]{5}(?:-[0-9]{4})?)\s*$", 1)
-    rest = F.regexp_replace(rest, r"[\s,]*[0-9]{5}(?:-[0-9]{4})?\s*$", "")
-    state = F.regexp_extract(rest, rf"(?i)(?:^|[\s,])({_alt(STATE_CODES)})\s*$", 1)
-    rest = F.when(state != "", F.regexp_replace(rest, rf"(?i)[\s,]*({_alt(STATE_CODES)})\s*$", "")).otherwise(rest)
-    parts = F.filter(F.split(rest, r"\s*,\s*"), lambda p: F.trim(p) != "")
-    n = F.size(parts)
+SEP = "\u0001"
+
+
+def groups(c: Column, pattern: str, n: int) -> Column:
+    """All ``n`` groups of one match of ``pattern`` (anchored) as an array, by a single
+    regex evaluation; an array of one element (the input) when it does not match.
+    Groups that did not take part are ''."""
+    template = SEP.join(f"${i}" for i in range(1, n + 1))
+    return F.split(F.regexp_replace(c, pattern, template), SEP, -1)
+
+
+def _peel_street(df: DataFrame, src: str, out: str) -> DataFrame:
+    """Label the tokens of one street (no box, no intersection) into ``<out>_<label>``
+    columns: the unit, post-directional and suffix are peeled off the end, the number,
+    number suffix, pre-directional, pre-modifier and pre-type off the front; the rest
+    is the street name.  Only array functions and lexicon look-ups: no backtracking."""
+    col = F.col
+    t = f"{out}_t"
+
+    def last(k: int = 1) -> Column:
+        return F.upper(F.try_element_at(col(t), F.lit(-k)))
+
+    def first() -> Column:
+        return F.try_element_at(col(t), F.lit(1))
+
+    def drop_last(k: int) -> Column:
+        return F.slice(col(t), 1, F.greatest(F.size(t) - k, F.lit(0)))
+
+    def drop_first() -> Column:
+        return F.slice(col(t), 2, F.greatest(F.size(t) - 1, F.lit(0)))
+
+    occ_words = [w for w in OCCUPANCY_TYPES]
+    df = df.withColumn(t, F.filter(F.split(F.coalesce(col(src), F.lit("")), " "), lambda x: x != ""))
+    # unit: a designator and its identifier
+    has_occ = (F.size(t) >= 3) & last(2).isin(*occ_words)
+    df = df.withColumns({
+        f"{out}_OccupancyType": F.when(has_occ, F.try_element_at(col(t), F.lit(-2))).otherwise(F.lit("")),
+        f"{out}_OccupancyIdentifier": F.when(has_occ, F.try_element_at(col(t), F.lit(-1))).otherwise(F.lit("")),
+    }).withColumn(t, F.when(has_occ, drop_last(2)).otherwise(col(t)))
+    has_post_dir = (F.size(t) >= 3) & last().isin(*DIRECTIONALS) & last(2).isin(*STREET_TYPES)
+    df = df.withColumn(f"{out}_StreetNamePostDirectional", F.when(has_post_dir, F.try_element_at(col(t), F.lit(-1))).otherwise(F.lit("")))
+    df = df.withColumn(t, F.when(has_post_dir, drop_last(1)).otherwise(col(t)))
+    number = F.coalesce(first(), F.lit("")).rlike("^[0-9]+[A-Za-z]?$")
+    has_type = (F.size(t) >= F.when(number, F.lit(3)).otherwise(F.lit(2))) & last().isin(*STREET_TYPES)
+    df = df.withColumn(f"{out}_StreetNamePostType", F.when(has_type, F.try_element_at(col(t), F.lit(-1))).otherwise(F.lit("")))
+    df = df.withColumn(t, F.when(has_type, drop_last(1)).otherwise(col(t)))
+    df = df.withColumn(f"{out}_AddressNumber", F.when(number, first()).otherwise(F.lit("")))
+    df = df.withColumn(t, F.when(number, drop_first()).otherwise(col(t)))
+    for label, words in (
+        ("AddressNumberSuffix", ("1/2",)),
+        ("StreetNamePreDirectional", DIRECTIONALS),
+        ("StreetNamePreModifier", PRE_MODIFIERS),
+        ("StreetNamePreType", tuple(w for w in PRE_TYPES if " " not in w)),
+    ):
+        hit = (F.size(t) >= 2) & F.upper(first()).isin(*words)
+        df = df.withColumn(f"{out}_{label}", F.when(hit, first()).otherwise(F.lit("")))
+        df = df.withColumn(t, F.when(hit, drop_first()).otherwise(col(t)))
+    return df.withColumn(f"{out}_StreetName", F.array_join(col(t), " ")).drop(t)
+
+
+STREET_LABELS = (
+    "AddressNumber", "AddressNumberSuffix", "StreetNamePreDirectional", "StreetNamePreModifier",
+    "StreetNamePreType", "StreetName", "StreetNamePostType", "StreetNamePostDirectional",
+    "OccupancyType", "OccupancyIdentifier",
+)
+
+
+def append_segments(df: DataFrame, c: str) -> DataFrame:
+    """``df`` with the 25 labelled parts of column ``c`` appended as string columns.
+
+    Each step is its own projection, so every intermediate value (and every regex)
+    is evaluated once per row rather than once per label."""
+    col = F.col
+    staged = (
+        df.withColumn("_s", F.trim(F.regexp_replace(F.regexp_replace(F.coalesce(F.col(c), F.lit("")), SEP, ""), r"\s+", " ")))
+        .withColumn("_recipient", F.regexp_extract("_s", r"(?i)^(C/O\s+[^0-9,]*?)\s*(?=[0-9]|,|$|(?:P\.?\s*O\.?\s*)?BOX\b)", 1))
+        .withColumn("_r", F.trim(F.regexp_replace(F.substring(col("_s"), F.length("_recipient") + 1, 1 << 30), r"^\s*,\s*", "")))
+        .withColumn("_zip", F.regexp_extract("_r", r"([0-9]{5}(?:-[0-9]{4})?)\s*$", 1))
+        .withColumn("_r", F.regexp_replace("_r", r"[\s,]*[0-9]{5}(?:-[0-9]{4})?\s*$", ""))
+        .withColumn("_last", F.regexp_extract("_r", r"(?:^|[\s,])([A-Za-z]{2})\s*$", 1))
+        .withColumn("_state", F.when(F.upper("_last").isin(*STATE_CODES), col("_last")).otherwise(F.lit("")))
+        .withColumn("_r", F.when(col("_state") != "", F.regexp_replace("_r", r"[\s,]*[A-Za-z]{2}\s*$", "")).otherwise(col("_r")))
+        .withColumn("_parts", F.filter(F.split("_r", r"\s*,\s*"), lambda p: F.trim(p) != ""))
+        .withColumn("_one", F.coalesce(F.try_element_at("_parts", F.lit(1)), F.lit("")))
+    )
+    # Only an address without commas needs its street and place told apart by rules.
+    no_commas = F.size("_parts") < 2
+    staged = staged.withColumns(
+        {
+            "_by_box": F.when(no_commas, groups(col("_one"), BOX_THEN_PLACE_RE, 2)).otherwise(F.array(F.lit(""))),
+            "_by_type": F.when(no_commas, groups(col("_one"), STREET_THEN_PLACE_RE, 2)).otherwise(F.array(F.lit(""))),
+        }
+    )
+    n = F.size("_parts")
     with_commas = n >= 2
-    comma_street = F.array_join(F.slice(parts, 1, F.greatest(n - 1, F.lit(1))), " ")
-    comma_place = F.try_element_at(parts, F.lit(-1))
-    one = F.coalesce(F.try_element_at(parts, F.lit(1)), F.lit(""))
-    box_split = F.regexp_extract(one, BOX_THEN_PLACE_RE, 1) != ""
-    type_split = F.regexp_extract(one, STREET_THEN_PLACE_RE, 1) != ""
-    street = (
-        F.when(with_commas, comma_street)
-        .when(box_split, F.regexp_extract(one, BOX_THEN_PLACE_RE, 1))
-        .when(type_split, F.regexp_extract(one, STREET_THEN_PLACE_RE, 1))
-        .otherwise(one)
+    by_box, by_type = F.size("_by_box") == 2, F.size("_by_type") == 2
+    staged = staged.withColumns(
+        {
+            "_street": F.when(with_commas, F.array_join(F.slice("_parts", 1, F.greatest(n - 1, F.lit(1))), " "))
+            .when(by_box, col("_by_box")[0])
+            .when(by_type, col("_by_type")[0])
+            .otherwise(col("_one")),
+            "_place": F.when(with_commas, F.try_element_at("_parts", F.lit(-1)))
+            .when(by_box, col("_by_box")[1])
+            .when(by_type, col("_by_type")[1])
+            .otherwise(F.lit("")),
+        }
     )
-    place = (
-        F.when(with_commas, comma_place)
-        .when(box_split, F.regexp_extract(one, BOX_THEN_PLACE_RE, 2))
-        .when(type_split, F.regexp_extract(one, STREET_THEN_PLACE_RE, 2))
-        .otherwise(F.lit(""))
+    staged = staged.withColumns(
+        {
+            "_box": groups(col("_street"), BOX_RE, 2),
+            "_sep": F.regexp_extract("_street", r"(?i)\s(&|AND)\s", 1),
+        }
     )
-    is_box = F.regexp_extract(street, BOX_RE, 1) != ""
-    sep = F.regexp_extract(street, r"(?i)\s(&|AND)\s", 1)
-    first = F.when(sep != "", F.regexp_extract(street, r"(?i)^(.*?)\s(?:&|AND)\s", 1)).otherwise(street)
-    second = F.when(sep != "", F.regexp_extract(street, r"(?i)\s(?:&|AND)\s(.*)$", 1)).otherwise(F.lit(""))
-    p1, p2 = _street_parts(first), _street_parts(second)
-
-    def merged(label: str) -> Column:
-        return F.trim(F.concat_ws(" ", p1[label], p2[label]))
-
+    staged = staged.withColumns(
+        {
+            "_is_box": (F.size("_box") == 2) & (col("_box")[0] != ""),
+            "_first": F.when(col("_sep") != "", F.regexp_extract("_street", r"(?i)^(.*?)\s(?:&|AND)\s", 1)).otherwise(col("_street")),
+            "_second": F.when(col("_sep") != "", F.regexp_extract("_street", r"(?i)\s(?:&|AND)\s(.*)$", 1)).otherwise(F.lit("")),
+        }
+    )
+    staged = _peel_street(_peel_street(staged, "_first", "_p1"), "_second", "_p2")
+    p1 = {label: col(f"_p1_{label}") for label in STREET_LABELS}
+    p2 = {label: col(f"_p2_{label}") for label in STREET_LABELS}
     fields = {label: F.lit("") for label in LABELS}
     for label in p1:
-        fields[label] = F.when(is_box, F.lit("")).otherwise(merged(label) if label in ("StreetName", "StreetNamePostType") else p1[label])
-    fields["USPSBoxType"] = F.when(is_box, F.regexp_extract(street, BOX_RE, 1)).otherwise(F.lit(""))
-    fields["USPSBoxID"] = F.when(is_box, F.regexp_extract(street, BOX_RE, 2)).otherwise(F.lit(""))
-    fields["IntersectionSeparator"] = sep
-    fields["PlaceName"] = F.trim(F.coalesce(place, F.lit("")))
-    fields["StateName"] = state
-    fields["ZipCode"] = zip_code
-    fields["Recipient"] = recipient
-    return F.struct(*[F.coalesce(fields[label], F.lit("")).alias(label) for label in LABELS])
-
-
-def append_segments(df, c: str):
-    """``df`` with the 25 labelled parts of column ``c`` appended as string columns."""
-    seg = segment_address(c)
-    return df.withColumn("_seg", seg).select(*df.columns, *[F.col(f"_seg.{label}").alias(label) for label in LABELS])
+        value = F.trim(F.concat_ws(" ", p1[label], p2[label])) if label in ("StreetName", "StreetNamePostType") else p1[label]
+        fields[label] = F.when(col("_is_box"), F.lit("")).otherwise(value)
+    fields["USPSBoxType"] = F.when(col("_is_box"), col("_box")[0]).otherwise(F.lit(""))
+    fields["USPSBoxID"] = F.when(col("_is_box"), col("_box")[1]).otherwise(F.lit(""))
+    fields["IntersectionSeparator"] = col("_sep")
+    fields["PlaceName"] = F.trim(F.coalesce(col("_place"), F.lit("")))
+    fields["StateName"] = col("_state")
+    fields["ZipCode"] = col("_zip")
+    fields["Recipient"] = col("_recipient")
+    out = staged.select(*[F.col(x) for x in df.columns], *[F.coalesce(fields[label], F.lit("")).alias(label) for label in LABELS])
+    return out
