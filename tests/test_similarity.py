@@ -145,7 +145,7 @@ def test_measure_lookup():
     assert {m.closer for m in sim.MEASURES.values()} == {"lower", "higher"}
 
 
-def test_spark_levenshtein_matches_reference_dp(spark):
+def test_spark_levenshtein_matches_plain_dp(spark):
     pairs = [("SUNNYMART", "SUNNY MART"), ("Café", "Cafe"), ("", ""), ("a b", "ab ")]
     rows = spark.createDataFrame(pairs, "a string, b string").select("a", "b", F.levenshtein("a", "b").alias("d")).collect()
     for r in rows:
