@@ -233,10 +233,19 @@ def choose_tiers(profiles: DataFrame, gates: DataFrame, tiers: Sequence[Tier] =
     tried = profiles.select(*profiles.columns, F.explode(per_tier).alias("_t")).select(
         *profiles.columns, "_t.tier", "_t.tkey", "_t._named"
     ).where("_named")
-    accepted = tried.join(gates.where("accepted"), ["tier", "tkey"]).groupBy(*profiles.columns).agg(
-        F.min_by(F.struct("tier", "tkey", "n_candidates"), "tier").alias("_w")
+    # The first accepted tier is a plain min (a hash aggregate); its key is a function of
+    # the profile and the tier, so it is rebuilt rather than carried through the aggregate.
+    first = tried.join(gates.where("accepted").select("tier", "tkey"), ["tier", "tkey"]).groupBy(*profiles.columns).agg(
+        F.min("tier").alias("tier")
+    )
+    key = None
+    for t in tiers:
+        k = _tier_key(t, "m_")
+        key = F.when(F.col("tier") == t.tier, k) if key is None else key.when(F.col("tier") == t.tier, k)
+    chosen = first.withColumn("tkey", key)
+    return chosen.join(gates.select("tier", "tkey", "n_candidates"), ["tier", "tkey"]).select(
+        *profiles.columns, "tier", "tkey", "n_candidates"
     )
-    return accepted.select(*profiles.columns, "_w.tier", "_w.tkey", "_w.n_candidates")
 
 
 def tiered_match(records: DataFrame, places: DataFrame, tiers: Sequence[Tier] = DEFAULT_TIERS) -> DataFrame:
@@ -317,10 +326,14 @@ def tiered_match_stored(records: DataFrame, results: DataFrame, tiers: Sequence[
     answers = current_search_answers(results)
     profiles = match_profiles(records)
     keyed = search_keys(profiles, tiers)
-    accepted = keyed.join(answers.where("accepted").select("search_key"), "search_key").groupBy(*profiles.columns).agg(
-        F.min_by(F.struct("tier", "search_key"), "tier").alias("_w")
+    first = keyed.join(answers.where("accepted").select("search_key"), "search_key").groupBy(*profiles.columns).agg(
+        F.min("tier").alias("tier")
     )
-    chosen = accepted.select(*profiles.columns, "_w.tier", "_w.search_key")
+    key = None
+    for t in tiers:
+        k = search_string(_tier_cols(t))
+        key = F.when(F.col("tier") == t.tier, k) if key is None else key.when(F.col("tier") == t.tier, k)
+    chosen = first.withColumn("search_key", key)
     emitted = chosen.join(rank_candidates(answers), "search_key")
     out = records.join(emitted, [f"m_{f}" for f in MATCH_FIELDS], "left")
     return out.withColumn("confidence", F.coalesce(confidence_label(tiers), F.lit(NOT_FOUND)))
