@@ -88,53 +88,11 @@ def groups(c: Column, pattern: str, n: int) -> Column:
     return F.split(F.regexp_replace(c, pattern, template), SEP, -1)
 
 
-def _peel_street(df: DataFrame, src: str, out: str) -> DataFrame:
-    """Label the tokens of one street (no box, no intersection) into ``<out>_<label>``
-    columns: the unit, post-directional and suffix are peeled off the end, the number,
-    number suffix, pre-directional, pre-modifier and pre-type off the front; the rest
-    is the street name.  Only array functions and lexicon look-ups: no backtracking."""
-    col = F.col
-    t = f"{out}_t"
-
-    def last(k: int = 1) -> Column:
-        return F.upper(F.try_element_at(col(t), F.lit(-k)))
-
-    def first() -> Column:
-        return F.try_element_at(col(t), F.lit(1))
-
-    def drop_last(k: int) -> Column:
-        return F.slice(col(t), 1, F.greatest(F.size(t) - k, F.lit(0)))
-
-    def drop_first() -> Column:
-        return F.slice(col(t), 2, F.greatest(F.size(t) - 1, F.lit(0)))
-
-    occ_words = [w for w in OCCUPANCY_TYPES]
-    df = df.withColumn(t, F.filter(F.split(F.coalesce(col(src), F.lit("")), " "), lambda x: x != ""))
-    # unit: a designator and its identifier
-    has_occ = (F.size(t) >= 3) & last(2).isin(*occ_words)
-    df = df.withColumns({
-        f"{out}_OccupancyType": F.when(has_occ, F.try_element_at(col(t), F.lit(-2))).otherwise(F.lit("")),
-        f"{out}_OccupancyIdentifier": F.when(has_occ, F.try_element_at(col(t), F.lit(-1))).otherwise(F.lit("")),
-    }).withColumn(t, F.when(has_occ, drop_last(2)).otherwise(col(t)))
-    has_post_dir = (F.size(t) >= 3) & last().isin(*DIRECTIONALS) & last(2).isin(*STREET_TYPES)
-    df = df.withColumn(f"{out}_StreetNamePostDirectional", F.when(has_post_dir, F.try_element_at(col(t), F.lit(-1))).otherwise(F.lit("")))
-    df = df.withColumn(t, F.when(has_post_dir, drop_last(1)).otherwise(col(t)))
-    number = F.coalesce(first(), F.lit("")).rlike("^[0-9]+[A-Za-z]?$")
-    has_type = (F.size(t) >= F.when(number, F.lit(3)).otherwise(F.lit(2))) & last().isin(*STREET_TYPES)
-    df = df.withColumn(f"{out}_StreetNamePostType", F.when(has_type, F.try_element_at(col(t), F.lit(-1))).otherwise(F.lit("")))
-    df = df.withColumn(t, F.when(has_type, drop_last(1)).otherwise(col(t)))
-    df = df.withColumn(f"{out}_AddressNumber", F.when(number, first()).otherwise(F.lit("")))
-    df = df.withColumn(t, F.when(number, drop_first()).otherwise(col(t)))
-    for label, words in (
-        ("AddressNumberSuffix", ("1/2",)),
-        ("StreetNamePreDirectional", DIRECTIONALS),
-        ("StreetNamePreModifier", PRE_MODIFIERS),
-        ("StreetNamePreType", tuple(w for w in PRE_TYPES if " " not in w)),
-    ):
-        hit = (F.size(t) >= 2) & F.upper(first()).isin(*words)
-        df = df.withColumn(f"{out}_{label}", F.when(hit, first()).otherwise(F.lit("")))
-        df = df.withColumn(t, F.when(hit, drop_first()).otherwise(col(t)))
-    return df.withColumn(f"{out}_StreetName", F.array_join(col(t), " ")).drop(t)
+def let(value: Column, body) -> Column:
+    """``body(value)`` with ``value`` computed once: a lambda variable binds it, so the
+    optimizer never copies its expression into each use (which would grow plans
+    exponentially when a later filter is pushed down through chained steps)."""
+    return F.element_at(F.transform(F.array(value), body), 1)
 
 
 STREET_LABELS = (
@@ -144,73 +102,147 @@ STREET_LABELS = (
 )
 
 
+def _last(t: Column, k: int = 1) -> Column:
+    return F.upper(F.try_element_at(t, F.lit(-k)))
+
+
+def _drop_last(t: Column, k: int) -> Column:
+    return F.slice(t, 1, F.greatest(F.size(t) - k, F.lit(0)))
+
+
+def _drop_first(t: Column) -> Column:
+    return F.slice(t, 2, F.greatest(F.size(t) - 1, F.lit(0)))
+
+
+def _first(t: Column) -> Column:
+    return F.try_element_at(t, F.lit(1))
+
+
+def street_labels(street: Column) -> Column:
+    """A struct of the ten street labels of one street (no box, no intersection): the
+    unit, post-directional and suffix are peeled off the end, the number, number
+    suffix, pre-directional, pre-modifier and pre-type off the front; the rest is the
+    name.  Array functions and lexicon look-ups only: no backtracking."""
+    blank = F.lit("")
+    pre_types = tuple(w for w in PRE_TYPES if " " not in w)
+
+    def front(t, found, labels):
+        # peel the optional front tokens in order, then the name
+        steps = (("AddressNumberSuffix", ("1/2",)), ("StreetNamePreDirectional", DIRECTIONALS),
+                 ("StreetNamePreModifier", PRE_MODIFIERS), ("StreetNamePreType", pre_types))
+
+        def step(i, t, acc):
+            if i == len(steps):
+                return F.struct(*[acc.get(n, blank).alias(n) for n in STREET_LABELS[:5]],
+                                F.array_join(t, " ").alias("StreetName"),
+                                *[found[n].alias(n) for n in STREET_LABELS[6:]])
+            label, words = steps[i]
+            hit = (F.size(t) >= 2) & F.upper(_first(t)).isin(*words)
+            return let(F.struct(hit.alias("h"), F.when(hit, _first(t)).otherwise(blank).alias("v"),
+                                F.when(hit, _drop_first(t)).otherwise(t).alias("t")),
+                       lambda x: step(i + 1, x["t"], {**acc, label: x["v"]}))
+
+        return step(0, t, labels)
+
+    tokens = F.filter(F.split(F.coalesce(street, blank), " "), lambda x: x != "")
+    return let(tokens, lambda t0: let(
+        (F.size(t0) >= 3) & _last(t0, 2).isin(*OCCUPANCY_TYPES),
+        lambda occ: let(F.when(occ, _drop_last(t0, 2)).otherwise(t0), lambda t1: let(
+            (F.size(t1) >= 3) & _last(t1).isin(*DIRECTIONALS) & _last(t1, 2).isin(*STREET_TYPES),
+            lambda pdir: let(F.when(pdir, _drop_last(t1, 1)).otherwise(t1), lambda t2: let(
+                F.coalesce(_first(t2), blank).rlike("^[0-9]+[A-Za-z]?$"),
+                lambda num: let(
+                    (F.size(t2) >= F.when(num, F.lit(3)).otherwise(F.lit(2))) & _last(t2).isin(*STREET_TYPES),
+                    lambda typ: let(F.when(typ, _drop_last(t2, 1)).otherwise(t2), lambda t3: let(
+                        F.when(num, _drop_first(t3)).otherwise(t3),
+                        lambda t4: front(
+                            t4,
+                            {
+                                "StreetNamePostType": F.when(typ, F.try_element_at(t2, F.lit(-1))).otherwise(blank),
+                                "StreetNamePostDirectional": F.when(pdir, F.try_element_at(t1, F.lit(-1))).otherwise(blank),
+                                "OccupancyType": F.when(occ, F.try_element_at(t0, F.lit(-2))).otherwise(blank),
+                                "OccupancyIdentifier": F.when(occ, F.try_element_at(t0, F.lit(-1))).otherwise(blank),
+                            },
+                            {"AddressNumber": F.when(num, _first(t3)).otherwise(blank)},
+                        ),
+                    )),
+                ),
+            )),
+        )),
+    ))
+
+
+def segment_address(c: str | Column) -> Column:
+    """A struct of the 25 labelled parts of a one-line address ('' when absent)."""
+    blank = F.lit("")
+    src = F.col(c) if isinstance(c, str) else c
+    clean = F.trim(F.regexp_replace(F.regexp_replace(F.coalesce(src, blank), SEP, ""), r"\s+", " "))
+    recipient_re = r"(?i)^(C/O\s+[^0-9,]*?)\s*(?=[0-9]|,|$|(?:P\.?\s*O\.?\s*)?BOX\b)"
+
+    def after_state(s, rc, z, r):
+        last2 = F.regexp_extract(r, r"(?:^|[\s,])([A-Za-z]{2})\s*$", 1)
+        return let(F.when(F.upper(last2).isin(*STATE_CODES), last2).otherwise(blank), lambda st: let(
+            F.filter(F.split(F.when(st != "", F.regexp_replace(r, r"[\s,]*[A-Za-z]{2}\s*$", "")).otherwise(r), r"\s*,\s*"),
+                     lambda p: F.trim(p) != ""),
+            lambda parts: let(F.coalesce(F.try_element_at(parts, F.lit(1)), blank), lambda one: let(
+                F.struct(
+                    F.when(F.size(parts) < 2, groups(one, BOX_THEN_PLACE_RE, 2)).otherwise(F.array(blank)).alias("box"),
+                    F.when(F.size(parts) < 2, groups(one, STREET_THEN_PLACE_RE, 2)).otherwise(F.array(blank)).alias("typ"),
+                ),
+                lambda split: finish(rc, z, st, parts, one, split),
+            )),
+        ))
+
+    def finish(rc, z, st, parts, one, split):
+        n = F.size(parts)
+        by_box, by_type = F.size(split["box"]) == 2, F.size(split["typ"]) == 2
+        street = (F.when(n >= 2, F.array_join(F.slice(parts, 1, F.greatest(n - 1, F.lit(1))), " "))
+                  .when(by_box, split["box"][0]).when(by_type, split["typ"][0]).otherwise(one))
+        place = (F.when(n >= 2, F.try_element_at(parts, F.lit(-1)))
+                 .when(by_box, split["box"][1]).when(by_type, split["typ"][1]).otherwise(blank))
+        return let(F.struct(street.alias("street"), F.trim(F.coalesce(place, blank)).alias("place")), lambda sp: let(
+            F.struct(groups(sp["street"], BOX_RE, 2).alias("box"),
+                     F.regexp_extract(sp["street"], r"(?i)\s(&|AND)\s", 1).alias("sep")),
+            lambda bs: let(
+                F.struct(
+                    street_labels(F.when(bs["sep"] != "", F.regexp_extract(sp["street"], r"(?i)^(.*?)\s(?:&|AND)\s", 1))
+                                  .otherwise(sp["street"])).alias("p1"),
+                    street_labels(F.when(bs["sep"] != "", F.regexp_extract(sp["street"], r"(?i)\s(?:&|AND)\s(.*)$", 1))
+                                  .otherwise(blank)).alias("p2"),
+                    ((F.size(bs["box"]) == 2) & (bs["box"][0] != "")).alias("is_box"),
+                ),
+                lambda st2: labels(rc, z, st, sp, bs, st2),
+            ),
+        ))
+
+    def labels(rc, z, st, sp, bs, lab):
+        fields = {label: blank for label in LABELS}
+        for label in STREET_LABELS:
+            v1, v2 = lab["p1"][label], lab["p2"][label]
+            value = F.trim(F.concat_ws(" ", v1, v2)) if label in ("StreetName", "StreetNamePostType") else v1
+            fields[label] = F.when(lab["is_box"], blank).otherwise(value)
+        fields["USPSBoxType"] = F.when(lab["is_box"], bs["box"][0]).otherwise(blank)
+        fields["USPSBoxID"] = F.when(lab["is_box"], bs["box"][1]).otherwise(blank)
+        fields["IntersectionSeparator"] = bs["sep"]
+        fields["PlaceName"] = sp["place"]
+        fields["StateName"] = st
+        fields["ZipCode"] = z
+        fields["Recipient"] = rc
+        return F.struct(*[F.coalesce(fields[label], blank).alias(label) for label in LABELS])
+
+    return let(clean, lambda s: let(F.regexp_extract(s, recipient_re, 1), lambda rc: let(
+        F.trim(F.regexp_replace(F.substring(s, F.length(rc) + 1, 1 << 30), r"^\s*,\s*", "")),
+        lambda r0: let(F.regexp_extract(r0, r"([0-9]{5}(?:-[0-9]{4})?)\s*$", 1), lambda z: let(
+            F.regexp_replace(r0, r"[\s,]*[0-9]{5}(?:-[0-9]{4})?\s*$", ""),
+            lambda r1: after_state(s, rc, z, r1),
+        )),
+    )))
+
+
 def append_segments(df: DataFrame, c: str) -> DataFrame:
     """``df`` with the 25 labelled parts of column ``c`` appended as string columns.
 
-    Each step is its own projection, so every intermediate value (and every regex)
-    is evaluated once per row rather than once per label."""
-    col = F.col
-    staged = (
-        df.withColumn("_s", F.trim(F.regexp_replace(F.regexp_replace(F.coalesce(F.col(c), F.lit("")), SEP, ""), r"\s+", " ")))
-        .withColumn("_recipient", F.regexp_extract("_s", r"(?i)^(C/O\s+[^0-9,]*?)\s*(?=[0-9]|,|$|(?:P\.?\s*O\.?\s*)?BOX\b)", 1))
-        .withColumn("_r", F.trim(F.regexp_replace(F.substring(col("_s"), F.length("_recipient") + 1, 1 << 30), r"^\s*,\s*", "")))
-        .withColumn("_zip", F.regexp_extract("_r", r"([0-9]{5}(?:-[0-9]{4})?)\s*$", 1))
-        .withColumn("_r", F.regexp_replace("_r", r"[\s,]*[0-9]{5}(?:-[0-9]{4})?\s*$", ""))
-        .withColumn("_last", F.regexp_extract("_r", r"(?:^|[\s,])([A-Za-z]{2})\s*$", 1))
-        .withColumn("_state", F.when(F.upper("_last").isin(*STATE_CODES), col("_last")).otherwise(F.lit("")))
-        .withColumn("_r", F.when(col("_state") != "", F.regexp_replace("_r", r"[\s,]*[A-Za-z]{2}\s*$", "")).otherwise(col("_r")))
-        .withColumn("_parts", F.filter(F.split("_r", r"\s*,\s*"), lambda p: F.trim(p) != ""))
-        .withColumn("_one", F.coalesce(F.try_element_at("_parts", F.lit(1)), F.lit("")))
-    )
-    # Only an address without commas needs its street and place told apart by rules.
-    no_commas = F.size("_parts") < 2
-    staged = staged.withColumns(
-        {
-            "_by_box": F.when(no_commas, groups(col("_one"), BOX_THEN_PLACE_RE, 2)).otherwise(F.array(F.lit(""))),
-            "_by_type": F.when(no_commas, groups(col("_one"), STREET_THEN_PLACE_RE, 2)).otherwise(F.array(F.lit(""))),
-        }
-    )
-    n = F.size("_parts")
-    with_commas = n >= 2
-    by_box, by_type = F.size("_by_box") == 2, F.size("_by_type") == 2
-    staged = staged.withColumns(
-        {
-            "_street": F.when(with_commas, F.array_join(F.slice("_parts", 1, F.greatest(n - 1, F.lit(1))), " "))
-            .when(by_box, col("_by_box")[0])
-            .when(by_type, col("_by_type")[0])
-            .otherwise(col("_one")),
-            "_place": F.when(with_commas, F.try_element_at("_parts", F.lit(-1)))
-            .when(by_box, col("_by_box")[1])
-            .when(by_type, col("_by_type")[1])
-            .otherwise(F.lit("")),
-        }
-    )
-    staged = staged.withColumns(
-        {
-            "_box": groups(col("_street"), BOX_RE, 2),
-            "_sep": F.regexp_extract("_street", r"(?i)\s(&|AND)\s", 1),
-        }
-    )
-    staged = staged.withColumns(
-        {
-            "_is_box": (F.size("_box") == 2) & (col("_box")[0] != ""),
-            "_first": F.when(col("_sep") != "", F.regexp_extract("_street", r"(?i)^(.*?)\s(?:&|AND)\s", 1)).otherwise(col("_street")),
-            "_second": F.when(col("_sep") != "", F.regexp_extract("_street", r"(?i)\s(?:&|AND)\s(.*)$", 1)).otherwise(F.lit("")),
-        }
+    The parts come from one struct, computed once per row."""
+    return df.withColumn("_seg", segment_address(c)).select(
+        *[F.col(x) for x in df.columns], *[F.col(f"_seg.{label}").alias(label) for label in LABELS]
     )
-    staged = _peel_street(_peel_street(staged, "_first", "_p1"), "_second", "_p2")
-    p1 = {label: col(f"_p1_{label}") for label in STREET_LABELS}
-    p2 = {label: col(f"_p2_{label}") for label in STREET_LABELS}
-    fields = {label: F.lit("") for label in LABELS}
-    for label in p1:
-        value = F.trim(F.concat_ws(" ", p1[label], p2[label])) if label in ("StreetName", "StreetNamePostType") else p1[label]
-        fields[label] = F.when(col("_is_box"), F.lit("")).otherwise(value)
-    fields["USPSBoxType"] = F.when(col("_is_box"), col("_box")[0]).otherwise(F.lit(""))
-    fields["USPSBoxID"] = F.when(col("_is_box"), col("_box")[1]).otherwise(F.lit(""))
-    fields["IntersectionSeparator"] = col("_sep")
-    fields["PlaceName"] = F.trim(F.coalesce(col("_place"), F.lit("")))
-    fields["StateName"] = col("_state")
-    fields["ZipCode"] = col("_zip")
-    fields["Recipient"] = col("_recipient")
-    out = staged.select(*[F.col(x) for x in df.columns], *[F.coalesce(fields[label], F.lit("")).alias(label) for label in LABELS])
-    return out

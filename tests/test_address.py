@@ -35,3 +35,30 @@ def test_segments(spark, text, expected):
     got = {k: v for k, v in row.items() if k != "full_address" and v}
     assert got == expected
     assert all(row[label] is not None for label in LABELS)
+
+
+def test_held_out_agreement_with_structured_fields(spark, data_root):
+    """Most one-line addresses restate the record's own street, city, state and zip;
+    the segments must agree with those fields on nearly every such row."""
+    from pyspark.sql import functions as F
+
+    from merchlink.functions.text import join_nonempty
+    from merchlink.plans.address import segment_free_text_addresses
+
+    df = segment_free_text_addresses(spark, f"{data_root}/sf0.01").where(
+        F.col("full_address").isNotNull() & ~F.upper("full_address").contains("BOX")
+    )
+
+    def key(c):
+        return F.upper(F.trim(F.regexp_replace(F.coalesce(F.col(c), F.lit("")), r"\s+", " ")))
+
+    street = F.upper(join_nonempty(" ", *[F.col(c) for c in (
+        "AddressNumber", "StreetNamePreDirectional", "StreetName", "StreetNamePostType", "StreetNamePostDirectional")]))
+    rates = df.agg(
+        F.avg((F.upper("PlaceName") == key("city")).cast("double")).alias("city"),
+        F.avg((F.upper("StateName") == key("state")).cast("double")).alias("state"),
+        F.avg((F.col("ZipCode").substr(1, 5) == key("zip").substr(1, 5)).cast("double")).alias("zip"),
+        F.avg((street == key("addr1")).cast("double")).alias("street"),
+    ).first()
+    assert rates.city >= 0.95 and rates.state >= 0.95 and rates.zip >= 0.95
+    assert rates.street >= 0.85, rates
