@@ -19,3 +19,13 @@ def test_resumed_run_equals_straight_run(spark, small_dir):
     assert _bag(resumed) == _bag(directory.resolve_directory(spark, small_dir))
     again = directory.run_staged_resolution(spark, small_dir, run)
     assert _bag(again) == _bag(resumed)
+
+
+def test_golden_refresh_keeps_rows_and_is_idempotent(spark, small_dir):
+    from merchlink.sources.tables import read_table
+
+    golden = read_table(spark, small_dir, "golden_copy").select(*directory.GOLDEN_COLUMNS)
+    matches = directory.raw_match_output(spark, small_dir, golden)
+    once = directory.fold_into_golden(golden, matches)
+    assert not (_bag(golden) - _bag(once))
+    assert _bag(directory.fold_into_golden(once, matches)) == _bag(once)
