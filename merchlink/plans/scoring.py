@@ -95,8 +95,16 @@ def _squeeze(c: Column) -> Column:
     return F.regexp_replace(c, " ", "")
 
 
-def likely_duplicate_pairs(spark: SparkSession, data_dir: str, max_name_dist: float = 0.25) -> DataFrame:
-    """Distinct multi-pass pairs with close names (Levenshtein ratio) and the same street."""
+def same_street_ignoring_spaces(a: Column, b: Column) -> Column:
+    """The default street rule: equal once all spaces are removed."""
+    return _squeeze(a) == _squeeze(b)
+
+
+def likely_duplicate_pairs(spark: SparkSession, data_dir: str, max_name_dist: float = 0.25,
+                           street_rule=same_street_ignoring_spaces) -> DataFrame:
+    """Distinct multi-pass pairs with close names (Levenshtein ratio at most
+    ``max_name_dist``) whose streets satisfy ``street_rule`` (two key-form columns in,
+    a boolean column out)."""
     payload = ("rec_id", "name", "addr1")
     pairs = candidate_pairs(spark, data_dir, extra=payload)
     uniq = unordered_pairs(pairs, [*RECORD_ID, *payload])
@@ -112,7 +120,7 @@ def likely_duplicate_pairs(spark: SparkSession, data_dir: str, max_name_dist: fl
             "a_rec_id",
             "b_rec_id",
             dist.alias("name_dist"),
-            (_squeeze(a_st) == _squeeze(b_st)).alias("_same_street"),
+            street_rule(a_st, b_st).alias("_same_street"),
         )
         .where((F.col("name_dist") <= max_name_dist) & F.col("_same_street"))
         .drop("_same_street")
