@@ -57,7 +57,7 @@ def find_items(documents: DataFrame, items: DataFrame, window_words: int = 10, s
         .distinct()
     )
     # lower() also folds non-ASCII letters: at worst that adds candidates, never loses one
-    folded = lambda words: F.transform(words, F.lower)
+    folded = lambda words: F.transform(words, lambda w: F.lower(w))
     lengths = sorted(r[0] for r in items.select(F.least(F.size("words"), F.lit(shingle_words))).distinct().collect())
     windows = None
     occurrences = None

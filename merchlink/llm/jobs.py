@@ -10,7 +10,7 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
-from merchlink.llm import decontamination, language, mixing, neighbours, quality, sharding, simhash, toxicity
+from merchlink.llm import decontamination, language, lines, mixing, neighbours, quality, sharding, simhash, surrogates, toxicity
 from merchlink.llm.samples import held_out
 from merchlink.sources.tables import read_table
 
@@ -120,3 +120,17 @@ def nearest_vectors(spark: SparkSession, data_dir: str) -> DataFrame:
     """The 20 nearest neighbours of every twentieth vector, among all vectors."""
     vectors = read_table(spark, data_dir, "embeddings")
     return neighbours.search(vectors, vectors.where("vec_id % 20 = 0"), k=20)
+
+
+def documents_without_repeated_lines(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Every document without the lines that repeat, exactly or nearly, an earlier line of the corpus."""
+    return lines.drop_repeated_lines(read_table(spark, data_dir, "documents").select("doc_id", "text"))
+
+
+SURROGATE_KEY_CONF = "merchlink.surrogate.key"
+
+
+def documents_with_surrogates(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Every document with its personal data replaced; set ``merchlink.surrogate.key`` to a secret."""
+    key = spark.conf.get(SURROGATE_KEY_CONF, "")
+    return surrogates.replace_personal_data(read_table(spark, data_dir, "documents").select("doc_id", "text"), key)
