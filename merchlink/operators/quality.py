@@ -64,7 +64,7 @@ def rule_label(roles: Roles = DEFAULT_ROLES) -> Column:
         (F.length(city) == 1) & ~city.rlike("^[A-Za-z+]$"),
         name.rlike("^[0-9]+$"),
         F.lower(city) == "usa",
-        city.rlike("^[0-9]+$"),
+        city.rlike("^[0-9]*$"),
         name.contains("www.") | name.contains("WWW.") | name.contains(".com") | name.contains(".COM"),
     )
     label = None

@@ -1,7 +1,7 @@
 -- Each name replaced by the last dictionary chain it contains as whole words.
 WITH d AS (
   SELECT position, upper(trim(merchant, ' ')) AS entry FROM merchant_dictionary
-  WHERE regexp_matches(upper(trim(merchant, ' ')), '[\pL\p{Nd}_]')
+  WHERE trim(merchant, ' ') <> ''
 ), r AS (
   SELECT source_file || '_' || CAST(line_no AS VARCHAR) AS surr_key, name, upper(coalesce(name, '')) AS nu FROM merchant_records
 ), names AS (SELECT DISTINCT nu FROM r),

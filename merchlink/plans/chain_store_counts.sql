@@ -1,7 +1,7 @@
 -- Rows and distinct addresses per canonical chain and state.
 WITH d AS (
   SELECT position, upper(trim(merchant, ' ')) AS entry FROM merchant_dictionary
-  WHERE regexp_matches(upper(trim(merchant, ' ')), '[\pL\p{Nd}_]')
+  WHERE trim(merchant, ' ') <> ''
 ), r AS (
   SELECT upper(coalesce(name, '')) AS nu, upper(trim(coalesce(state, ''), ' ')) AS state,
          upper(trim(coalesce(addr1, ''), ' ')) AS a, upper(trim(coalesce(city, ''), ' ')) AS c,

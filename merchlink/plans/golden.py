@@ -5,6 +5,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from merchlink.functions.parsing import parse_details_json
 from merchlink.operators.golden import dedup_by_entity, one_per_entity, pivot_components
 from merchlink.operators.quality import split_resolved
 from merchlink.plans.resolve import current_place_details
@@ -63,3 +64,17 @@ def pivot_with_details(golden: DataFrame, details: DataFrame) -> DataFrame:
 def pivot_place_components(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each golden row's place address replaced by components from stored place details."""
     return pivot_with_details(golden_copy(spark, data_dir), read_table(spark, data_dir, "place_details"))
+
+
+def retire_stale_golden_rows(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The golden copy without resolutions to places that no longer exist; retired rows are written apart.
+
+    A place is gone when its latest readable detail answer says NOT_FOUND."""
+    golden = golden_copy(spark, data_dir)
+    answers = read_table(spark, data_dir, "place_details").withColumn("_p", parse_details_json("details_json")).where("_p.parsed")
+    status = answers.groupBy("place_id").agg(F.max_by(F.col("_p.status"), F.struct("fetched_at", "details_json")).alias("status"))
+    gone = status.where(F.col("status") == "NOT_FOUND").select("place_id")
+    golden.join(gone, "place_id", "left_semi").select(golden.columns).write.parquet(new_output_dir(spark, "golden_retired"))
+    path = new_output_dir(spark, "golden_current")
+    golden.join(gone, "place_id", "left_anti").select(golden.columns).write.parquet(path)
+    return spark.read.parquet(path)

@@ -17,7 +17,7 @@ SELECT surr_key, rec_id, name, addr1, addr2, city, state, zip, country, CASE
     WHEN length(city) = 1 AND NOT regexp_full_match(city, '[A-Za-z+]') THEN 'city name should be populated with albhabets'
     WHEN regexp_full_match(name, '[0-9]+') THEN 'Numbers found in Business Name'
     WHEN lower(city) = 'usa' THEN 'city name cannot have country populated'
-    WHEN regexp_full_match(city, '[0-9]+') THEN 'city name cannot contain numbers and zip codes'
+    WHEN regexp_full_match(city, '[0-9]*') THEN 'city name cannot contain numbers and zip codes'
     WHEN contains(name, 'www.') OR contains(name, 'WWW.') OR contains(name, '.com') OR contains(name, '.COM')
       THEN 'business name cannot contain urls'
     ELSE 'No Missing Fields' END AS comments

@@ -30,10 +30,12 @@ def id_bounds(spark: SparkSession, url: str, table: str, id_col: str, properties
 
 def read_table_by_id_range(spark: SparkSession, url: str, table: str, id_col: str, num_partitions: int,
                            properties: dict[str, str] | None = None) -> DataFrame:
-    """Read ``table`` as ``num_partitions`` parallel range scans over ``id_col``."""
+    """Read ``table`` as ``num_partitions`` parallel range scans over ``id_col``.
+
+    Without any id there are no ranges, and the table is read in one scan."""
     bounds = id_bounds(spark, url, table, id_col, properties)
     if bounds is None:
-        return spark.read.jdbc(url, table, properties=properties or {}).where(F.lit(False))
+        return spark.read.jdbc(url, table, properties=properties or {})
     lo, hi = bounds
     return spark.read.jdbc(
         url,
