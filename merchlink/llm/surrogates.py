@@ -10,6 +10,7 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from merchlink.llm.joins import join_few, with_keys
 from merchlink.session import ensure_checkpoint_dir
 
 # Given names by script and gender: they detect names without a title, and replace given names.
@@ -195,11 +196,8 @@ def replace_personal_data(documents: DataFrame, key: str) -> DataFrame:
     ensure_checkpoint_dir(documents.sparkSession)
     columns = [c for c in documents.columns if c != "replaced"]
     matches = F.regexp_extract_all("text", F.lit(ANY), F.lit(0))
-    doc_key = F.xxhash64("doc_id", "text")
-    affected = F.coalesce(F.regexp_like("text", F.lit(ANY)), F.lit(False))
-    found = (
-        documents.select(doc_key.alias("doc_key"), F.explode(matches).alias("match")).distinct().checkpoint()
-    )
+    found = documents.select(with_keys(), F.explode(matches).alias("match")).distinct().checkpoint()
+    affected = found.select("doc_key").distinct()
     spelled = found.select("match").distinct().select("match", F.posexplode(_pieces(F.col("match"))).alias("at", "piece")).select("match", "at", "piece.*")
     values = choose_surrogates(spelled.where("kind <> 'title'").select("kind", "identity"), key)
     written = (
@@ -215,10 +213,10 @@ def replace_personal_data(documents: DataFrame, key: str) -> DataFrame:
         F.element_at("between", -1),
     )
     changed = (
-        documents.where(affected)
-        .select(F.struct(*columns).alias("row"), "text", doc_key.alias("doc_key"))
+        join_few(documents.select(F.struct(*columns).alias("row"), "text", with_keys()), affected, "doc_key", "left_semi")
         .join(changes, "doc_key")
         .select("row", "changes", matches.alias("matches"), between.alias("between"))
         .select(*[rewritten.alias(c) if c == "text" else F.col("row")[c].alias(c) for c in columns], F.size("matches").alias("replaced"))
     )
-    return documents.where(~affected).select(*columns, F.lit(0).alias("replaced")).unionByName(changed)
+    unchanged = join_few(documents.select(F.struct(*columns).alias("row"), with_keys()), affected, "doc_key", "left_anti")
+    return unchanged.select("row.*", F.lit(0).alias("replaced")).unionByName(changed)
