@@ -111,11 +111,12 @@ def find_items(documents: DataFrame, items: DataFrame, window_words: int = 10, s
     if keys.limit(KEYS_TO_BROADCAST + 1).count() <= KEYS_TO_BROADCAST:
         keys = F.broadcast(keys)  # 8 bytes each; beyond that number the join shuffles
     texts = documents.select(_document_key().alias("doc_key"), "text").join(keys, "doc_key", "left_semi").distinct()
-    same_words = lambda c: F.array_join(F.slice("words", c["start"] + 1, c["n_words"]), " ") == c["window"]
+    same_words = lambda words, c: F.array_join(F.slice(words, c["start"] + 1, c["n_words"]), " ") == c["window"]
+    # a one-element outer transform binds the words, so that a text is split once, not for each candidate
+    checked = lambda words: F.filter("candidates", lambda c: same_words(words, c))
     return (
         texts.join(candidates, "doc_key")
-        .select("doc_key", "candidates", split_words(ascii_lower("text")).alias("words"))
-        .select("doc_key", F.filter("candidates", same_words).alias("hits"))
+        .select("doc_key", F.flatten(F.transform(F.array(split_words(ascii_lower("text"))), checked)).alias("hits"))
         .where("size(hits) > 0")
         .select(
             "doc_key",
