@@ -32,7 +32,7 @@ class IndexSettings:
 
     max_sample: int = 50_000
     max_lists: int = 4096
-    vectors_per_list: int = 1000
+    vectors_per_list: int = 4000
     probe_share: float = 0.65
     least_probes: int = 8
     columns: int = 16
