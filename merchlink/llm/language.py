@@ -16,6 +16,7 @@ import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from merchlink.llm.joins import join_parameters
 from merchlink.llm.text_features import LOWER, TextSlice, text_slices, words_of
 
 BITS = 16
@@ -124,7 +125,7 @@ def fit(labelled: DataFrame, settings: LanguageSettings = LanguageSettings()) ->
     share = F.lit(float(settings.docs_per_language)) / F.col("n_docs")
     position = F.pmod(F.xxhash64("doc_id"), F.lit(1 << 30)) / F.lit(float(1 << 30))
     counts = (
-        labelled.join(sizes, "lang")
+        join_parameters(labelled, sizes, "lang")
         .where(position < share)
         .select("text", "lang")
         .mapInArrow(_count, "lang string, bucket int, n long")
