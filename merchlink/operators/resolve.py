@@ -8,7 +8,7 @@ record still meets each golden row at most once.
 The tier match tries ten field subsets in order and keeps the first tier whose
 best candidate is an establishment.  The directory is reduced to one gate row per
 (tier, key) first, so choosing each record's tier never expands candidates; only
-the winning tier's candidates are joined in.  Candidate ranks come from a global
+the keys that won are ranked and joined in.  Candidate ranks come from a global
 sort (range partitioning on tier, key, prominence, place id), so a chain name
 listed thousands of times never lands in one task.  Records are matched per
 distinct match profile, so repeated deliveries cost nothing extra.
@@ -26,6 +26,7 @@ from merchlink.functions.keys import search_string
 from merchlink.functions.parsing import has_type, parse_search_json
 from merchlink.functions.text import key_field, zip5_of
 from merchlink.operators.blocking import global_positions
+from merchlink.session import ensure_checkpoint_dir
 
 NOT_FOUND = "Record not found in Universe"
 MISMATCH_COMMENT = "Google Place Mismatch"
@@ -180,36 +181,37 @@ def golden_hit_keys(golden: DataFrame) -> DataFrame:
 # ------------------------------------------------------------------ directory tiers
 
 
-def tier_candidates(places: DataFrame, tiers: Sequence[Tier] = DEFAULT_TIERS) -> DataFrame:
-    """Every place under each tier's key, ranked 1..n per (tier, key) by prominence
-    descending, then place id.  Places with an empty name are left out."""
+PLACE_COLUMNS = ("entity_id", "place_id", "place_name", "place_address")
+# Candidates of a key from best to worst; the columns after the place id only settle repeated rows.
+PLACE_ORDER = ("_neg_prom", "place_id", "entity_id", "place_name", "place_address", "is_est")
+
+
+def tier_places(places: DataFrame, tiers: Sequence[Tier] = DEFAULT_TIERS) -> DataFrame:
+    """Every place under each tier's key, not ranked.  Places with an empty name are left out."""
     pm = place_match_fields(places).where(F.col("name") != "")
     per_tier = F.array(*[F.struct(F.lit(t.tier).alias("tier"), _tier_key(t).alias("tkey")) for t in tiers])
-    exploded = pm.select(
-        "entity_id",
-        "place_id",
-        "place_name",
-        "place_address",
+    return pm.select(
+        *PLACE_COLUMNS,
         has_type(F.col("types"), ESTABLISHMENT).alias("is_est"),
         F.coalesce(-F.col("prominence").cast("bigint"), F.lit(1 << 40)).alias("_neg_prom"),
         F.explode(per_tier).alias("_t"),
-    ).select("_t.tier", "_t.tkey", "entity_id", "place_id", "place_name", "place_address", "is_est", "_neg_prom")
-    exploded = exploded.withColumn("_tk", F.array_join("tkey", "\u0001"))
-    ranked = global_positions(exploded, ["_tk", "_neg_prom", "place_id"], group_col="tier", pos_col="_pos")
-    first = ranked.groupBy("tier", "_tk").agg(F.min("_pos").alias("_first"))
-    return ranked.join(first, ["tier", "_tk"]).select(
-        "tier", "tkey", (F.col("_pos") - F.col("_first") + 1).cast("int").alias("rank"),
-        "entity_id", "place_id", "place_name", "place_address", "is_est",
-    )
+    ).select("_t.tier", "_t.tkey", *PLACE_ORDER)
 
 
-def tier_gates(candidates: DataFrame) -> DataFrame:
-    """One row per (tier, key): whether its rank-1 candidate is an establishment, and the
-    number of candidates."""
-    return candidates.groupBy("tier", "tkey").agg(
-        F.max(F.when(F.col("rank") == 1, F.col("is_est"))).alias("accepted"),
-        F.count(F.lit(1)).alias("n_candidates"),
-    )
+def tier_gates(keyed: DataFrame) -> DataFrame:
+    """One row per (tier, key): its ``best`` candidate, whether that is an establishment, and
+    the number of candidates.  The grouping combines before the shuffle, so no key is too frequent."""
+    best = keyed.groupBy("tier", "tkey").agg(F.min(F.struct(*PLACE_ORDER)).alias("best"), F.count(F.lit(1)).alias("n_candidates"))
+    return best.withColumn("accepted", F.col("best.is_est"))
+
+
+def rank_places(keyed: DataFrame, wanted: DataFrame) -> DataFrame:
+    """The candidates of the ``wanted`` (tier, key) pairs, ranked 1..n by prominence descending, then place id."""
+    kept = keyed.join(wanted.select("tier", "tkey").distinct(), ["tier", "tkey"], "left_semi")
+    kept = kept.withColumn("_tk", F.array_join("tkey", "\u0001"))
+    ranked = global_positions(kept, ["_tk", *PLACE_ORDER], group_col="tier", pos_col="_pos")
+    first = ranked.groupBy("tier", "_tk").agg(F.min("_pos").alias("_first"))
+    return ranked.join(first, ["tier", "_tk"]).select("tier", "tkey", (F.col("_pos") - F.col("_first") + 1).cast("int").alias("rank"), *PLACE_COLUMNS)
 
 
 def match_profiles(records: DataFrame) -> DataFrame:
@@ -243,9 +245,14 @@ def choose_tiers(profiles: DataFrame, gates: DataFrame, tiers: Sequence[Tier] =
         k = _tier_key(t, "m_")
         key = F.when(F.col("tier") == t.tier, k) if key is None else key.when(F.col("tier") == t.tier, k)
     chosen = first.withColumn("tkey", key)
-    return chosen.join(gates.select("tier", "tkey", "n_candidates"), ["tier", "tkey"]).select(
-        *profiles.columns, "tier", "tkey", "n_candidates"
-    )
+    return chosen.join(gates.drop("accepted"), ["tier", "tkey"]).select(*profiles.columns, "tier", "tkey", "n_candidates", "best")
+
+
+PROFILE = [f"m_{f}" for f in MATCH_FIELDS]
+
+
+def with_confidence(matched: DataFrame, tiers: Sequence[Tier]) -> DataFrame:
+    return matched.withColumn("confidence", F.coalesce(confidence_label(tiers), F.lit(NOT_FOUND)))
 
 
 def tiered_match(records: DataFrame, places: DataFrame, tiers: Sequence[Tier] = DEFAULT_TIERS) -> DataFrame:
@@ -255,23 +262,42 @@ def tiered_match(records: DataFrame, places: DataFrame, tiers: Sequence[Tier] =
     place_id, place_name, place_address, confidence), or one row with NULL place
     fields and the not-found confidence.
     """
-    candidates = tier_candidates(places, tiers)
-    gates = tier_gates(candidates)
-    chosen = choose_tiers(match_profiles(records), gates, tiers)
-    emitted = chosen.join(candidates.drop("is_est"), ["tier", "tkey"])
-    prof_cols = [f"m_{f}" for f in MATCH_FIELDS]
-    out = records.join(emitted, prof_cols, "left")
-    return out.withColumn(
-        "confidence", F.coalesce(confidence_label(tiers), F.lit(NOT_FOUND))
-    ).drop("tkey", "n_candidates")
+    keyed = tier_places(places, tiers)
+    chosen = choose_tiers(match_profiles(records), tier_gates(keyed), tiers).select(*PROFILE, "tier", "tkey")
+    emitted = chosen.join(rank_places(keyed, chosen), ["tier", "tkey"])
+    return with_confidence(records.join(emitted, PROFILE, "left"), tiers).drop("tkey")
+
+
+def first_by(columns: Sequence[str]) -> Column:
+    """An ordering key over ``columns``, ascending with NULLs last."""
+    return F.struct(*[c for i, name in enumerate(columns) for c in (F.col(name).isNull().alias(f"n{i}"), F.col(name).alias(f"v{i}"))])
+
+
+def tiered_match_compact(records: DataFrame, places: DataFrame, order: Sequence[str], tiers: Sequence[Tier] = DEFAULT_TIERS) -> DataFrame:
+    """As ``tiered_match``, with each set of candidates listed once.
+
+    Every record gets its best place.  Of all records that win through the same tier and
+    key only the first by ``order`` also gets the other candidates, so the result grows with
+    records plus places, even if thousands of records name a chain of thousands of places.
+    """
+    ensure_checkpoint_dir(records.sparkSession)
+    keyed = tier_places(places, tiers)
+    chosen = choose_tiers(match_profiles(records), tier_gates(keyed), tiers)
+    best = records.join(chosen.drop("n_candidates"), PROFILE, "left").checkpoint()
+    won = best.where(F.col("tier").isNotNull())
+    firsts = won.groupBy("tier", "tkey").agg(F.min_by(F.struct(*records.columns), first_by(order)).alias("_r"))
+    others = firsts.join(rank_places(keyed, won).where("rank > 1"), ["tier", "tkey"]).select("_r.*", "tier", "rank", *PLACE_COLUMNS)
+    best = best.select(
+        *records.columns, "tier", F.when(F.col("tier").isNotNull(), 1).alias("rank"), *[F.col(f"best.{c}").alias(c) for c in PLACE_COLUMNS]
+    )
+    return with_confidence(best.unionByName(others), tiers)
 
 
 def tier_per_record(records: DataFrame, places: DataFrame, tiers: Sequence[Tier] = DEFAULT_TIERS) -> DataFrame:
     """Records (with m_* fields) with the accepted tier and its candidate count, without
     expanding candidates."""
-    candidates = tier_candidates(places, tiers)
-    chosen = choose_tiers(match_profiles(records), tier_gates(candidates), tiers)
-    out = records.join(chosen.drop("tkey"), [f"m_{f}" for f in MATCH_FIELDS], "left")
+    chosen = choose_tiers(match_profiles(records), tier_gates(tier_places(places, tiers)), tiers)
+    out = records.join(chosen.drop("tkey", "best"), PROFILE, "left")
     return out.withColumn("n_candidates", F.coalesce("n_candidates", F.lit(0)))
 
 

@@ -19,7 +19,7 @@ from merchlink.operators.quality import DEFAULT_ROLES, mandatory_first, pack_pas
 from merchlink.plans.common import merchant_records, write_and_read_parquet
 from merchlink.session import new_output_dir
 from merchlink.sources.delimited import read_delimited, write_delimited
-from merchlink.sources.feed import drop_empty_lines, parse_feed_lines, strip_junk_lines, trailer_report
+from merchlink.sources.feed import drop_empty_lines, mark_accepted, parse_feed_lines, strip_junk_lines, trailer_report
 from merchlink.sources.tables import read_table
 
 ROLE_FIELDS = list(DEFAULT_ROLES.fields())
@@ -135,8 +135,14 @@ def parse_partner_feed(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def feed_file_trailer_check(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Per feed file: header, trailer count against body lines, and an ok flag."""
-    return trailer_report(feed_lines(spark, data_dir))
+    """Per feed file: header, trailer count against body lines, and an ok flag.
+
+    The lines are written in two folders, ``accepted=true`` and ``accepted=false``, so that
+    parsing can start from complete files."""
+    lines = feed_lines(spark, data_dir)
+    report = write_and_read_parquet(trailer_report(lines), "feed_file_report")
+    mark_accepted(lines, report).write.partitionBy("accepted").parquet(new_output_dir(spark, "checked_feed_lines"))
+    return report
 
 
 def union_source_layouts(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -160,5 +166,5 @@ def export_delimited_extract(spark: SparkSession, data_dir: str, sep: str = "~",
     """Merchant rows written as headerless delimited text (capped file count) and read back."""
     recs = merchant_records(spark, data_dir)
     path = new_output_dir(spark, "merchant_extract")
-    write_delimited(recs, path, sep=sep, max_files=max_files)
-    return read_delimited(spark, path, recs.schema, sep=sep)
+    write_delimited(recs, path, sep=sep, max_files=max_files, quoted_breaks=True)
+    return read_delimited(spark, path, recs.schema, sep=sep, quoted_breaks=True)

@@ -9,6 +9,7 @@ session without either setting gets a fresh folder of its own.
 
 from __future__ import annotations
 
+import hashlib
 import os
 import tempfile
 import uuid
@@ -73,3 +74,8 @@ def new_output_dir(spark: SparkSession, name: str) -> str:
     """A fresh, never-reused folder path for one job's output in this run."""
     root = work_root(spark)
     return f"{root.rstrip('/')}/{name}/{uuid.uuid4().hex}"
+
+
+def job_state_dir(spark: SparkSession, job: str, data_dir: str) -> str:
+    """The lasting folder of a job over one data folder: the same path on every call, so the job can continue."""
+    return f"{work_root(spark).rstrip('/')}/{job}/{hashlib.sha256(data_dir.rstrip('/').encode()).hexdigest()[:16]}"

@@ -1,49 +1,31 @@
 """Streaming ingest and master maintenance for merchant records.
 
-Both jobs read the record table as a file stream and process each micro-batch
-with ``foreachBatch``.  A batch's output is written as a new attempt folder under
-``batch=<id>``; Spark's ``_SUCCESS`` marker commits it, and readers take one
-committed attempt per batch.  A batch replayed after a stop therefore never
-doubles rows, and the streaming checkpoint makes a restart resume at the first
-uncommitted batch.
-
-Nothing is dropped for lateness: repeated lines are removed by key against what
-earlier batches committed (no watermark), and master versions are chosen by an
-order-independent merge, so a late or stale delivery lands where it belongs.  The
-master is bucketed by rec_id and a batch rewrites only the buckets it touches.
+Both jobs read the record table as a file stream, oldest files first, and append each
+micro-batch to a table of batches.  The streaming checkpoint makes a restart resume at the
+first batch that was not finished, and a batch delivered twice is written once.
+
+Nothing is dropped for lateness: repeated lines collapse and record versions are chosen when
+the table is read, by rules that don't depend on the order of arrival, so a late or stale
+delivery lands where it belongs.
 """
 
 from __future__ import annotations
 
-import re
-import uuid
+from collections.abc import Callable
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
+from pyspark.sql.types import StructType
 
-from merchlink.operators.master import merge_into_master
+from merchlink.operators.master import current_versions
 from merchlink.operators.quality import DEFAULT_ROLES, PASS_MESSAGE, validate_records
-from merchlink.sources.fs import child_dirs, committed_children, is_dir
-
-RECORD_KEY = ("source_file", "line_no")
-# Hash buckets of the stream outputs: a micro-batch reads and rewrites only the buckets it touches.
-DEFAULT_BUCKETS = 64
-_BATCH = re.compile(r"batch=(\d+)$")
+from merchlink.sources.fs import is_dir
+from merchlink.streaming.batches import append_batch, read_batches
 
-
-def committed_batches(spark: SparkSession, table_dir: str) -> dict[int, str]:
-    """batch id -> the first committed attempt folder of that batch."""
-    out = {}
-    for d in child_dirs(spark, table_dir):
-        m = _BATCH.search(d.rstrip("/"))
-        if m:
-            done = committed_children(spark, d)
-            if done:
-                out[int(m.group(1))] = done[0]
-    return out
+VALIDATED_COLUMNS = ("source_file", "line_no", "rec_id", *DEFAULT_ROLES.fields(), "loaded_at", "comments")
 
 
-def file_stream(spark: SparkSession, source: str, schema, max_files_per_trigger: int | None = None) -> DataFrame:
+def file_stream(spark: SparkSession, source: str, schema: StructType, max_files_per_trigger: int | None = None) -> DataFrame:
     """A Parquet file stream over a table folder; a single-file table is streamed from
     its parent folder with a file-name filter."""
     reader = spark.readStream.schema(schema)
@@ -55,149 +37,49 @@ def file_stream(spark: SparkSession, source: str, schema, max_files_per_trigger:
     return reader.option("pathGlobFilter", name).parquet(parent)
 
 
-# ------------------------------------------------------------------ validated ingest
-
-VALIDATED_COLUMNS = ("source_file", "line_no", "rec_id", *DEFAULT_ROLES.fields(), "loaded_at", "comments")
+def run_until_caught_up(stream: DataFrame, write_batch: Callable[[DataFrame, int], None], checkpoint_dir: str) -> None:
+    """Feed all input that is there to ``write_batch``, one micro-batch at a time, then end."""
+    writer = stream.writeStream.foreachBatch(write_batch).option("checkpointLocation", checkpoint_dir)
+    writer.trigger(availableNow=True).start().awaitTermination()
 
 
 def label_batch(batch: DataFrame) -> DataFrame:
-    """One row per record key in the batch, cleaned and labelled."""
-    labelled = validate_records(batch.select(*RECORD_KEY, "rec_id", *DEFAULT_ROLES.fields(), "loaded_at"))
-    # Rows sharing a record key are whole copies, so their labelled rows are equal too.
-    return labelled.select(*VALIDATED_COLUMNS).distinct()
-
-
-def ingest_batch(spark: SparkSession, batch: DataFrame, batch_id: int, out_dir: str, buckets: int = DEFAULT_BUCKETS) -> None:
-    """Append a micro-batch: keys already committed by earlier batches are skipped,
-    passing rows go to ``validated``, the others to ``quarantine``.
-
-    Output is partitioned by a hash bucket of the record key, so the check against
-    earlier batches reads only the buckets this batch touches."""
-    labelled = label_batch(batch).withColumn("_bucket", _key_bucket(buckets)).persist()
-    try:
-        touched = [r._bucket for r in labelled.select("_bucket").distinct().collect()]
-        seen = _committed_keys(spark, f"{out_dir}/validated", batch_id, touched).unionByName(
-            _committed_keys(spark, f"{out_dir}/quarantine", batch_id, touched)
-        )
-        # One writer per bucket keeps a micro-batch to one file per touched bucket.
-        fresh = labelled.join(seen, [*RECORD_KEY, "_bucket"], "left_anti").repartition("_bucket")
-        for name, keep in (("validated", F.col("comments") == PASS_MESSAGE), ("quarantine", F.col("comments") != PASS_MESSAGE)):
-            fresh.where(keep).write.partitionBy("_bucket").parquet(
-                f"{out_dir}/{name}/batch={batch_id:012d}/attempt-{uuid.uuid4().hex}"
-            )
-    finally:
-        labelled.unpersist()
-
-
-def _key_bucket(buckets: int):
-    return F.pmod(F.xxhash64(*[F.col(c) for c in RECORD_KEY]), F.lit(buckets)).cast("int")
-
-
-def _committed_keys(spark: SparkSession, table_dir: str, below: int, touched: list[int]) -> DataFrame:
-    """Record keys of earlier committed batches, read from the touched buckets only."""
-    paths = [p for b, p in sorted(committed_batches(spark, table_dir).items()) if b < below]
-    if not paths or not touched:
-        return spark.createDataFrame([], "source_file string, line_no bigint, _bucket int")
-    frames = [spark.read.option("basePath", p).parquet(p).where(F.col("_bucket").isin(touched)) for p in paths]
-    keys = frames[0].select(*RECORD_KEY, "_bucket")
-    for f in frames[1:]:
-        keys = keys.unionByName(f.select(*RECORD_KEY, "_bucket"))
-    return keys
-
-
-def validated_table(spark: SparkSession, out_dir: str, schema) -> DataFrame:
-    """Everything ingested so far: validated and quarantined rows."""
-    parts = [
-        spark.read.schema(schema).parquet(p).select(*schema.fieldNames())
-        for name in ("validated", "quarantine")
-        for _, p in sorted(committed_batches(spark, f"{out_dir}/{name}").items())
-    ]
-    if not parts:
-        return spark.createDataFrame([], schema)
-    out = parts[0]
-    for part in parts[1:]:
-        out = out.unionByName(part)
-    return out
-
-
-def stream_validated_ingest(spark: SparkSession, source_dir: str, schema, out_dir: str, checkpoint_dir: str,
+    """The batch's rows cleaned and labelled with the first quality rule they break."""
+    return validate_records(batch.select("source_file", "line_no", "rec_id", *DEFAULT_ROLES.fields(), "loaded_at")).select(*VALIDATED_COLUMNS)
+
+
+def stream_validated_ingest(spark: SparkSession, source: str, schema: StructType, state_dir: str,
                             max_files_per_trigger: int | None = None) -> DataFrame:
-    """Run the ingest stream over the files of ``source_dir`` until it has caught up,
-    and return the ingested table."""
-    stream = file_stream(spark, source_dir, schema, max_files_per_trigger)
-    query = (
-        stream.writeStream.foreachBatch(lambda df, bid: ingest_batch(spark, df, bid, out_dir))
-        .option("checkpointLocation", checkpoint_dir)
-        .trigger(availableNow=True)
-        .start()
-    )
-    query.awaitTermination()
-    return validated_table(spark, out_dir, label_batch(spark.createDataFrame([], schema)).schema)
-
-
-# ------------------------------------------------------------------ master upsert
-#
-# The master is split into buckets by a hash of rec_id.  A micro-batch rewrites only
-# the buckets it touches; each version's manifest (bucket -> folder) is written last
-# and commits the version, so untouched buckets are shared between versions.
-
-def bucket_of(key: str, buckets: int):
-    return F.pmod(F.xxhash64(F.col(key)), F.lit(buckets)).cast("int")
-
-
-def _manifest(spark: SparkSession, master_dir: str, below: int | None = None) -> dict[int, str]:
-    versions = {b: p for b, p in committed_batches(spark, f"{master_dir}/manifests").items() if below is None or b < below}
-    if not versions:
-        return {}
-    return {r.bucket: r.path for r in spark.read.parquet(versions[max(versions)]).collect()}
-
-
-def upsert_batch(spark: SparkSession, batch: DataFrame, batch_id: int, master_dir: str, key: str = "rec_id",
-                 buckets: int = DEFAULT_BUCKETS) -> None:
-    """Merge a micro-batch into the master version left by the batches before it,
-    rewriting only the buckets the batch touches."""
-    staged = batch.withColumn("_bucket", bucket_of(key, buckets)).persist()
-    try:
-        touched = sorted(r._bucket for r in staged.select("_bucket").distinct().collect())
-        if not touched:
-            return
-        previous = _manifest(spark, master_dir, below=batch_id)
-        old_paths = [previous[b] for b in touched if b in previous]
-        new_rows = staged.drop("_bucket")
-        old = spark.read.schema(new_rows.schema).parquet(*old_paths) if old_paths else None
-        merged = merge_into_master(old, new_rows, key).withColumn("_bucket", bucket_of(key, buckets))
-        attempt = f"{master_dir}/data/batch={batch_id:012d}/attempt-{uuid.uuid4().hex}"
-        merged.write.partitionBy("_bucket").parquet(attempt)
-        manifest = dict(previous)
-        manifest.update({b: f"{attempt}/_bucket={b}" for b in touched})
-        rows = sorted(manifest.items())
-        spark.createDataFrame(rows, "bucket int, path string").coalesce(1).write.parquet(
-            f"{master_dir}/manifests/batch={batch_id:012d}/attempt-{uuid.uuid4().hex}"
-        )
-    finally:
-        staged.unpersist()
-
-
-def latest_master(spark: SparkSession, master_dir: str, schema) -> DataFrame:
-    """The master as of the last committed version."""
-    paths = sorted(_manifest(spark, master_dir).values())
-    if not paths:
-        return spark.createDataFrame([], schema)
-    return spark.read.schema(schema).parquet(*paths)
-
-
-def stream_master_upsert(spark: SparkSession, source_dir: str, schema, master_dir: str, checkpoint_dir: str,
-                         columns=None, max_files_per_trigger: int | None = None) -> DataFrame:
-    """Run the master-upsert stream until it has caught up and return the master."""
-    stream = file_stream(spark, source_dir, schema, max_files_per_trigger)
+    """Run the ingest stream over ``source`` until it has caught up, and return every line ingested so far.
+
+    Passing rows are appended to ``validated`` and the others to ``quarantine`` under
+    ``state_dir``, which also holds the stream's progress: call again to continue."""
+    passes = F.col("comments") == PASS_MESSAGE
+
+    def write(batch: DataFrame, batch_id: int) -> None:
+        labelled = label_batch(batch)
+        append_batch(labelled.where(passes), batch_id, f"{state_dir}/validated")
+        append_batch(labelled.where(~passes), batch_id, f"{state_dir}/quarantine")
+
+    run_until_caught_up(file_stream(spark, source, schema, max_files_per_trigger), write, f"{state_dir}/progress")
+    labelled = label_batch(spark.createDataFrame([], schema)).schema
+    ingested = read_batches(spark, f"{state_dir}/validated", labelled).unionByName(read_batches(spark, f"{state_dir}/quarantine", labelled))
+    # Rows sharing a file and line are whole copies, so their labelled rows are equal too.
+    return ingested.distinct()
+
+
+def stream_master_upsert(spark: SparkSession, source: str, schema: StructType, state_dir: str, columns: list[str] | None = None,
+                         max_files_per_trigger: int | None = None) -> DataFrame:
+    """Run the master stream over ``source`` until it has caught up, and return the current version of every record.
+
+    Each micro-batch appends its own current versions to ``master`` under ``state_dir``;
+    ``compact(..., current_versions)`` folds them together."""
+    stream = file_stream(spark, source, schema, max_files_per_trigger)
     if columns:
         stream = stream.select(*columns)
-    query = (
-        stream.writeStream.foreachBatch(lambda df, bid: upsert_batch(spark, df, bid, master_dir))
-        .option("checkpointLocation", checkpoint_dir)
-        .trigger(availableNow=True)
-        .start()
-    )
-    query.awaitTermination()
-    return latest_master(spark, master_dir, stream.schema)
 
+    def write(batch: DataFrame, batch_id: int) -> None:
+        append_batch(current_versions(batch), batch_id, f"{state_dir}/master")
+
+    run_until_caught_up(stream, write, f"{state_dir}/progress")
+    return current_versions(read_batches(spark, f"{state_dir}/master", stream.schema))

@@ -2,6 +2,8 @@ import os
 import tempfile
 from collections import Counter
 
+from merchlink.operators.golden import dedup_by_entity
+from merchlink.operators.resolve import record_match_fields, tiered_match, tiered_match_compact
 from merchlink.plans import directory
 
 
@@ -29,3 +31,47 @@ def test_golden_refresh_keeps_rows_and_is_idempotent(spark, small_dir):
     once = directory.fold_into_golden(golden, matches)
     assert not (_bag(golden) - _bag(once))
     assert _bag(directory.fold_into_golden(once, matches)) == _bag(once)
+
+
+# Made-up standardized records: surr_key, id, firm_name, bus_name, addr_line1, city, state, zip5.
+RECORDS = [
+    ("f_1", "1", "ACME", "ACME #2", "1 OAK ST", "SALEM", "VT", "01000"),
+    ("f_2", "2", "ACME", "ACME", "9 ELM ST", "NOWHERE", "VT", "09999"),
+    ("f_3", "3", "ACME", "ACME", "8 ELM ST", "NOWHERE", "VT", "09999"),
+    ("f_4", "4", "ACME", "THE ACME", "7 ELM ST", "ELSEWHERE", "VT", "09998"),
+    ("f_5", "5", "ZENITH", "ZENITH", "", "", "", ""),
+    ("f_5", "5", "ZENITH", "ZENITH", "", "", "", ""),
+]
+STANDARD = "surr_key string, id string, firm_name string, bus_name string, addr_line1 string, city string, state string, zip5 string"
+
+
+def _standard(spark):
+    return spark.createDataFrame(RECORDS, STANDARD).selectExpr("*", "'' zip4", "'USA' country", "'ok' comments")
+
+
+def test_candidates_listed_once_leave_the_same_survivors(spark):
+    places = spark.createDataFrame(
+        [(i, f"p{i}", "Acme", f"{i} Oak St, Salem", '["establishment"]', i % 3, f"{i} OAK ST", "SALEM", "VT", "01000") for i in range(1, 8)],
+        "entity_id long, place_id string, place_name string, place_address string, types string, prominence int,"
+        " addr_line1 string, city string, state string, zip5 string",
+    ).selectExpr("* except (types)", "from_json(types, 'array<string>') types", "'' zip4", "'USA' country")
+    records = record_match_fields(
+        _standard(spark), name="firm_name", street="addr_line1", zip_="zip5", orig_name="bus_name", zip4="zip4"
+    )
+    full = tiered_match(records, places).select(*directory.GOLDEN_COLUMNS)
+    compact = tiered_match_compact(records, places, directory.RECORD_ORDER).select(*directory.GOLDEN_COLUMNS)
+    assert full.count() == 1 + 3 * 7 + 2
+    assert compact.count() == 6 + 6
+    assert _bag(dedup_by_entity(compact)) == _bag(dedup_by_entity(full))
+
+
+def test_lookup_matches_either_name_and_lists_shared_rows_once(spark):
+    # Made-up golden rows: rank, entity, place, its name, the spelling it was found under, street, city, state, zip5.
+    golden = spark.createDataFrame(
+        [(1, 10, "a", "acme", "OTHER", "9 Elm St", "NOWHERE", "VT", "09999"), (2, 11, "b", "acme", "OTHER", "9 Elm St", "NOWHERE", "VT", "09999"),
+         (1, 12, "c", "X", "THE ACME", "7 ELM ST", "ELSEWHERE", "VT", "09998"), (1, None, None, "ZENITH", "ZENITH", "", "", "", "")],
+        "rank int, entity_id long, place_id string, place_name string, bus_name string, addr_line1 string, city string, state string, zip5 string",
+    ).selectExpr("*", "'' zip4", "'' place_address")
+    hits, rest = directory.lookup_golden(_standard(spark), golden)
+    assert sorted((r.surr_key, r.entity_id) for r in hits.collect()) == [("f_2", 10), ("f_2", 11), ("f_4", 12)]
+    assert sorted(r.surr_key for r in rest.collect()) == ["f_1", "f_3", "f_5", "f_5"]

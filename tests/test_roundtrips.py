@@ -2,6 +2,8 @@ import os
 import tempfile
 from collections import Counter
 
+import pytest
+from pyspark.errors import StreamingQueryException
 from pyspark.sql import Window
 from pyspark.sql import functions as F
 
@@ -9,6 +11,8 @@ from merchlink.operators.master import current_versions, merge_into_master
 from merchlink.plans import incremental, quality, records
 from merchlink.sources.delimited import read_delimited, write_delimited
 from merchlink.sources.tables import read_table
+from merchlink.streaming import ingest
+from merchlink.streaming.batches import compact, read_batches
 
 
 def _bag(df):
@@ -28,9 +32,34 @@ def test_export_extract_equals_table(spark, small_dir):
     assert _bag(quality.export_delimited_extract(spark, small_dir)) == _bag(read_table(spark, small_dir, "merchant_records"))
 
 
-def test_incremental_validation_equals_one_run(spark, small_dir):
-    once = quality.validated_merchants(read_table(spark, small_dir, "merchant_records"))
-    assert _bag(incremental.incremental_validate_new_files(spark, small_dir, files_per_run=1)) == _bag(once)
+def test_text_with_escapes_survives_splittable_files(spark):
+    # Made-up values that look like the escapes themselves.
+    df = spark.createDataFrame([("%0A",), ("%25\n%",), ("a\r\nb",), (None,), ("",)], "a string")
+    path = os.path.join(tempfile.mkdtemp(prefix="delim-"), "out")
+    write_delimited(df, path)
+    assert spark.read.text(path).count() == 5
+    assert _bag(read_delimited(spark, path, df.schema)) == _bag(df)
+
+
+def test_large_delimited_file_is_read_by_several_tasks(spark):
+    df = spark.range(20000).select(F.repeat(F.lit("x"), 100).alias("a"))
+    path = os.path.join(tempfile.mkdtemp(prefix="delim-"), "out")
+    write_delimited(df, path, max_files=1)
+    before = spark.conf.get("spark.sql.files.maxPartitionBytes")
+    spark.conf.set("spark.sql.files.maxPartitionBytes", "200000")
+    try:
+        assert read_delimited(spark, path, df.schema).rdd.getNumPartitions() > 1
+    finally:
+        spark.conf.set("spark.sql.files.maxPartitionBytes", before)
+
+
+def test_incremental_validation_equals_one_run_and_later_calls_find_nothing_new(spark, small_dir):
+    recs = read_table(spark, small_dir, "merchant_records")
+    state = tempfile.mkdtemp(prefix="incr-")
+    first = _bag(incremental.incremental_validate_new_files(spark, small_dir, state))
+    assert first == _bag(quality.validated_merchants(recs))
+    assert incremental.validate_new_files(spark, recs, state) == 0
+    assert _bag(incremental.incremental_validate_new_files(spark, small_dir, state)) == first
 
 
 def test_incremental_validation_resumes_after_a_stop(spark, small_dir):
@@ -54,7 +83,9 @@ def test_master_merge_is_order_independent_and_idempotent(spark, small_dir):
     assert _bag(merge_into_master(merge_into_master(None, b), a)) == whole
     once = merge_into_master(None, recs)
     assert _bag(merge_into_master(once, recs)) == whole
-    assert whole == _bag(records.upsert_merchant_master(spark, small_dir))
+    master = tempfile.mkdtemp(prefix="master-")
+    assert whole == _bag(records.upsert_merchant_master(spark, small_dir, master))
+    assert whole == _bag(records.upsert_merchant_master(spark, small_dir, master))
 
 
 def _split_input(spark, small_dir, parts=3):
@@ -67,23 +98,41 @@ def _split_input(spark, small_dir, parts=3):
     return src, recs
 
 
-def test_stream_ingest_restart_gives_same_table(spark, small_dir):
-    from merchlink.streaming.ingest import stream_validated_ingest
+def _folder_bytes(path):
+    return sum(os.path.getsize(os.path.join(d, f)) for d, _, files in os.walk(path) for f in files if f.endswith(".parquet"))
+
 
+@pytest.mark.parametrize("fail_after_writing", [False, True])
+def test_stream_stopped_between_batches_continues_there(spark, small_dir, monkeypatch, fail_after_writing):
     src, recs = _split_input(spark, small_dir)
     state = tempfile.mkdtemp(prefix="stream-state-")
-    # First run reads one file per batch and is stopped after it caught up with part of the input.
-    stream_validated_ingest(spark, src, recs.schema, f"{state}/t", f"{state}/c", max_files_per_trigger=1)
-    again = stream_validated_ingest(spark, src, recs.schema, f"{state}/t", f"{state}/c", max_files_per_trigger=1)
-    keys = again.groupBy("source_file", "line_no").count()
-    assert keys.where("count > 1").count() == 0
-    assert keys.count() == recs.select("source_file", "line_no").distinct().count()
-
-
-def test_stream_master_equals_batch_master(spark, small_dir):
-    from merchlink.streaming.ingest import stream_master_upsert
-
+    write = ingest.append_batch
+
+    def stop_at_second(rows, batch_id, table_dir):
+        if batch_id == 1 and not fail_after_writing:
+            raise RuntimeError("stopped")
+        write(rows, batch_id, table_dir)
+        if batch_id == 1:
+            raise RuntimeError("stopped")
+
+    with monkeypatch.context() as patch:
+        patch.setattr(ingest, "append_batch", stop_at_second)
+        with pytest.raises(StreamingQueryException):
+            ingest.stream_validated_ingest(spark, src, recs.schema, state, max_files_per_trigger=1)
+    assert not os.path.exists(f"{state}/quarantine/changes/batch=000000000001")
+    expected = _bag(ingest.label_batch(recs).distinct())
+    for _ in range(2):  # the second call finds nothing new
+        assert _bag(ingest.stream_validated_ingest(spark, src, recs.schema, state, max_files_per_trigger=1)) == expected
+    assert len(os.listdir(f"{state}/validated/changes")) == 3
+
+
+def test_stream_master_equals_batch_master_before_and_after_compaction(spark, small_dir):
     src, recs = _split_input(spark, small_dir)
     state = tempfile.mkdtemp(prefix="stream-master-")
-    out = stream_master_upsert(spark, src, recs.schema, f"{state}/m", f"{state}/c", max_files_per_trigger=1)
+    out = ingest.stream_master_upsert(spark, src, recs.schema, state, max_files_per_trigger=1)
     assert _bag(out) == _bag(current_versions(recs))
+    sizes = [_folder_bytes(f"{state}/master/changes/{batch}") for batch in sorted(os.listdir(f"{state}/master/changes"))]
+    assert max(sizes) < 2 * min(sizes)  # equal batches cost the same, however large the master
+    compact(spark, f"{state}/master", recs.schema, current_versions)
+    assert read_batches(spark, f"{state}/master", recs.schema).count() == recs.select("rec_id").distinct().count()
+    assert _bag(ingest.stream_master_upsert(spark, src, recs.schema, state)) == _bag(current_versions(recs))
