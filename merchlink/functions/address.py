@@ -5,7 +5,9 @@ a fixed set of anchored regular expressions and array functions (JVM-side, no
 Python) over small lexicons of USPS street suffixes, directionals, unit designators
 and state codes:
 
-1. a leading ``C/O name`` is the Recipient;
+1. a leading ``C/O name`` is the Recipient, and rarer parts with a fixed form are taken out:
+   a building or landmark before the street number, ``corner of``, grid prefixes (``N6W`` in
+   ``N6W2301``), the route of a rural box and a numbered building, tower or wing;
 2. a trailing 5-digit zip (optionally +4) is the ZipCode, and a state code before
    it the StateName;
 3. with commas, the last remaining part is the PlaceName and the rest the street;
@@ -14,8 +16,7 @@ and state codes:
    suffix from the end, number, pre-directional, pre-modifier and pre-type from the
    front, the rest is the name; ``&`` joins two streets of an intersection.
 
-Labels this grammar never produces (landmark, building, box group, sub-address,
-number prefix) are empty.  Values keep the input's case; runs of whitespace are
+Absent parts are empty.  Values keep the input's case; runs of whitespace are
 collapsed to one space.  Irregular addresses will be labelled differently from a
 trained tagger.
 """
@@ -76,6 +77,18 @@ STREET_THEN_PLACE_RE = (
 )
 BOX_THEN_PLACE_RE = rf"(?i)^((?:{_alt(BOX_TYPES)})\s*[A-Z0-9-]+)\s+(\S.*)$"
 
+# A name before the street number, as in "Acme Tower, 5 Oak St"; a zip is no street number.
+_BEFORE_NUMBER = r"\s*,\s*(?=[0-9]+[A-Z]?\s+[A-Z#])(?![0-9]{5}\b)"
+# Parts with a form of their own, taken out of the text in this order: labels and pattern.
+FIXED_PARTS = (
+    (("BuildingName",), rf"(?i)^([^0-9,]+\b(?:BUILDING|BLDG|TOWERS?|CENTER|CENTRE)){_BEFORE_NUMBER}"),
+    (("LandmarkName",), rf"(?i)^([^0-9,]+?){_BEFORE_NUMBER}"),
+    (("CornerOf",), r"(?i)^(CORNER OF)\s+"),
+    (("AddressNumberPrefix",), r"(?i)^([NSEW][0-9]+[NSEW])(?=[0-9]+\s)"),
+    (("USPSBoxGroupType", "USPSBoxGroupID"), r"(?i)^(RR|RURAL ROUTE|HCR?|HIGHWAY CONTRACT|PSC|CMR)\s+([0-9]+[A-Z]?),?\s+(?=BOX\b)"),
+    (("SubaddressType", "SubaddressIdentifier"), r"(?i)(?<=[A-Z0-9]),?\s+(BUILDING|BLDG|TOWER|WING)\s+([0-9]+[A-Z]?|[A-Z])(?=\s*,|\s*$)"),
+)
+
 
 SEP = "\u0001"
 
@@ -172,6 +185,15 @@ def street_labels(street: Column) -> Column:
     ))
 
 
+def take_fixed_parts(text: Column) -> Column:
+    """A struct of the fixed parts by label and the ``rest`` of the text without them."""
+    found = []
+    for labels, pattern in FIXED_PARTS:
+        found += [F.regexp_extract(text, pattern, i + 1).alias(label) for i, label in enumerate(labels)]
+        text = F.regexp_replace(text, pattern, "")
+    return F.struct(*found, text.alias("rest"))
+
+
 def segment_address(c: str | Column) -> Column:
     """A struct of the 25 labelled parts of a one-line address ('' when absent)."""
     blank = F.lit("")
@@ -179,7 +201,7 @@ def segment_address(c: str | Column) -> Column:
     clean = F.trim(F.regexp_replace(F.regexp_replace(F.coalesce(src, blank), SEP, ""), r"\s+", " "))
     recipient_re = r"(?i)^(C/O\s+[^0-9,]*?)\s*(?=[0-9]|,|$|(?:P\.?\s*O\.?\s*)?BOX\b)"
 
-    def after_state(s, rc, z, r):
+    def after_state(known, z, r):
         last2 = F.regexp_extract(r, r"(?:^|[\s,])([A-Za-z]{2})\s*$", 1)
         return let(F.when(F.upper(last2).isin(*STATE_CODES), last2).otherwise(blank), lambda st: let(
             F.filter(F.split(F.when(st != "", F.regexp_replace(r, r"[\s,]*[A-Za-z]{2}\s*$", "")).otherwise(r), r"\s*,\s*"),
@@ -189,11 +211,11 @@ def segment_address(c: str | Column) -> Column:
                     F.when(F.size(parts) < 2, groups(one, BOX_THEN_PLACE_RE, 2)).otherwise(F.array(blank)).alias("box"),
                     F.when(F.size(parts) < 2, groups(one, STREET_THEN_PLACE_RE, 2)).otherwise(F.array(blank)).alias("typ"),
                 ),
-                lambda split: finish(rc, z, st, parts, one, split),
+                lambda split: finish(known, z, st, parts, one, split),
             )),
         ))
 
-    def finish(rc, z, st, parts, one, split):
+    def finish(known, z, st, parts, one, split):
         n = F.size(parts)
         by_box, by_type = F.size(split["box"]) == 2, F.size(split["typ"]) == 2
         street = (F.when(n >= 2, F.array_join(F.slice(parts, 1, F.greatest(n - 1, F.lit(1))), " "))
@@ -211,11 +233,11 @@ def segment_address(c: str | Column) -> Column:
                                   .otherwise(blank)).alias("p2"),
                     ((F.size(bs["box"]) == 2) & (bs["box"][0] != "")).alias("is_box"),
                 ),
-                lambda st2: labels(rc, z, st, sp, bs, st2),
+                lambda st2: labels(known, z, st, sp, bs, st2),
             ),
         ))
 
-    def labels(rc, z, st, sp, bs, lab):
+    def labels(known, z, st, sp, bs, lab):
         fields = {label: blank for label in LABELS}
         for label in STREET_LABELS:
             v1, v2 = lab["p1"][label], lab["p2"][label]
@@ -227,14 +249,19 @@ def segment_address(c: str | Column) -> Column:
         fields["PlaceName"] = sp["place"]
         fields["StateName"] = st
         fields["ZipCode"] = z
-        fields["Recipient"] = rc
+        fields.update(known)
         return F.struct(*[F.coalesce(fields[label], blank).alias(label) for label in LABELS])
 
     return let(clean, lambda s: let(F.regexp_extract(s, recipient_re, 1), lambda rc: let(
         F.trim(F.regexp_replace(F.substring(s, F.length(rc) + 1, 1 << 30), r"^\s*,\s*", "")),
-        lambda r0: let(F.regexp_extract(r0, r"([0-9]{5}(?:-[0-9]{4})?)\s*$", 1), lambda z: let(
-            F.regexp_replace(r0, r"[\s,]*[0-9]{5}(?:-[0-9]{4})?\s*$", ""),
-            lambda r1: after_state(s, rc, z, r1),
+        lambda r0: let(take_fixed_parts(r0), lambda taken: let(
+            F.regexp_extract(taken["rest"], r"([0-9]{5}(?:-[0-9]{4})?)\s*$", 1),
+            lambda z: let(
+                F.regexp_replace(taken["rest"], r"[\s,]*[0-9]{5}(?:-[0-9]{4})?\s*$", ""),
+                lambda r1: after_state(
+                    {"Recipient": rc, **{label: taken[label] for labels, _ in FIXED_PARTS for label in labels}}, z, r1
+                ),
+            ),
         )),
     )))
 

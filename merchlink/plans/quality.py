@@ -19,7 +19,7 @@ from merchlink.operators.quality import DEFAULT_ROLES, mandatory_first, pack_pas
 from merchlink.plans.common import merchant_records, write_and_read_parquet
 from merchlink.session import new_output_dir
 from merchlink.sources.delimited import read_delimited, write_delimited
-from merchlink.sources.feed import drop_empty_lines, mark_accepted, parse_feed_lines, strip_junk_lines, trailer_report
+from merchlink.sources.feed import drop_empty_lines, mark_accepted, parse_feed_lines, read_numbered_lines, strip_junk_lines, trailer_report
 from merchlink.sources.tables import read_table
 
 ROLE_FIELDS = list(DEFAULT_ROLES.fields())
@@ -139,10 +139,28 @@ def feed_file_trailer_check(spark: SparkSession, data_dir: str) -> DataFrame:
 
     The lines are written in two folders, ``accepted=true`` and ``accepted=false``, so that
     parsing can start from complete files."""
-    lines = feed_lines(spark, data_dir)
+    return check_feed_files(feed_lines(spark, data_dir))[0]
+
+
+def check_feed_files(lines: DataFrame) -> tuple[DataFrame, DataFrame]:
+    """The report on every feed file, and the lines of the accepted ones; rejected lines are written apart."""
+    spark = lines.sparkSession
     report = write_and_read_parquet(trailer_report(lines), "feed_file_report")
-    mark_accepted(lines, report).write.partitionBy("accepted").parquet(new_output_dir(spark, "checked_feed_lines"))
-    return report
+    checked, path = mark_accepted(lines, report), new_output_dir(spark, "checked_feed_lines")
+    checked.write.partitionBy("accepted").parquet(path)
+    return report, spark.read.schema(checked.schema).parquet(path).where("accepted").drop("accepted")
+
+
+def load_partner_feed(spark: SparkSession, folder: str) -> DataFrame:
+    """Partner records from a folder of raw text files, keyed by file and line, cleaned and labelled.
+
+    Files whose trailer does not fit are rejected whole; malformed lines of the others are
+    written to quarantine with their file and number."""
+    _, accepted = check_feed_files(read_numbered_lines(spark, folder))
+    records, quarantine = parse_feed_lines(accepted)
+    quarantine.write.parquet(new_output_dir(spark, "feed_quarantine"))
+    labelled = validate_records(records.select(surr_key().alias("surr_key"), "source_file", "line_no", "id", *ROLE_FIELDS, "phone"))
+    return labelled.select("surr_key", "source_file", "line_no", "id", *ROLE_FIELDS, "phone", "comments")
 
 
 def union_source_layouts(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -22,6 +22,24 @@ CASES = [
     ("6 SW  OSTTES AVE\tDIDI HEIGHTS TX 75190",
      {"AddressNumber": "6", "StreetNamePreDirectional": "SW", "StreetName": "OSTTES", "StreetNamePostType": "AVE",
       "PlaceName": "DIDI HEIGHTS", "StateName": "TX", "ZipCode": "75190"}),
+    ("Acme Tower, 5 Oak St, Salem, VT 01000",
+     {"BuildingName": "Acme Tower", "AddressNumber": "5", "StreetName": "Oak", "StreetNamePostType": "St", "PlaceName": "Salem",
+      "StateName": "VT", "ZipCode": "01000"}),
+    ("Old Lighthouse, 5 Oak St, Salem, VT",
+     {"LandmarkName": "Old Lighthouse", "AddressNumber": "5", "StreetName": "Oak", "StreetNamePostType": "St", "PlaceName": "Salem",
+      "StateName": "VT"}),
+    ("Corner of Oak St & Elm Ave, Salem, VT",
+     {"CornerOf": "Corner of", "StreetName": "Oak Elm", "StreetNamePostType": "St Ave", "IntersectionSeparator": "&",
+      "PlaceName": "Salem", "StateName": "VT"}),
+    ("N6W2301 Oak Rd, Salem, WI",
+     {"AddressNumberPrefix": "N6W", "AddressNumber": "2301", "StreetName": "Oak", "StreetNamePostType": "Rd", "PlaceName": "Salem",
+      "StateName": "WI"}),
+    ("RR 2 BOX 45, SALEM, VT 01000",
+     {"USPSBoxGroupType": "RR", "USPSBoxGroupID": "2", "USPSBoxType": "BOX", "USPSBoxID": "45", "PlaceName": "SALEM",
+      "StateName": "VT", "ZipCode": "01000"}),
+    ("5 Oak St Bldg 4, Salem, VT",
+     {"AddressNumber": "5", "StreetName": "Oak", "StreetNamePostType": "St", "SubaddressType": "Bldg", "SubaddressIdentifier": "4",
+      "PlaceName": "Salem", "StateName": "VT"}),
     (None, {}),
     ("", {}),
 ]
@@ -45,15 +63,14 @@ def test_held_out_agreement_with_structured_fields(spark, data_root):
     from merchlink.functions.text import join_nonempty
     from merchlink.plans.address import segment_free_text_addresses
 
-    df = segment_free_text_addresses(spark, f"{data_root}/sf0.01").where(
-        F.col("full_address").isNotNull() & ~F.upper("full_address").contains("BOX")
-    )
+    df = segment_free_text_addresses(spark, f"{data_root}/sf0.01").where(F.col("full_address").isNotNull())
 
     def key(c):
         return F.upper(F.trim(F.regexp_replace(F.coalesce(F.col(c), F.lit("")), r"\s+", " ")))
 
     street = F.upper(join_nonempty(" ", *[F.col(c) for c in (
-        "AddressNumber", "StreetNamePreDirectional", "StreetName", "StreetNamePostType", "StreetNamePostDirectional")]))
+        "AddressNumber", "StreetNamePreDirectional", "StreetName", "StreetNamePostType", "StreetNamePostDirectional",
+        "USPSBoxType", "USPSBoxID")]))
     rates = df.agg(
         F.avg((F.upper("PlaceName") == key("city")).cast("double")).alias("city"),
         F.avg((F.upper("StateName") == key("state")).cast("double")).alias("state"),
