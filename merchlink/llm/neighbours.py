@@ -42,7 +42,7 @@ class IndexSettings:
 @dataclass(frozen=True)
 class Index:
     dimension: int
-    length: float  # of the longest vector in the sample; longer ones are lifted by zero
+    length: float  # of the longest of all vectors
     rotation: np.ndarray
     centres: np.ndarray
 
@@ -100,7 +100,7 @@ def _nearest(points: np.ndarray, centres: np.ndarray, n: int) -> tuple[np.ndarra
 
 
 def fit_index(vectors: DataFrame, settings: IndexSettings = IndexSettings()) -> Index | None:
-    """Fit the centres of the lists on a bounded sample; None without vectors."""
+    """Fit the centres of the lists on a bounded sample, and take the greatest length of all; None without vectors."""
     ids = bounded_sample(vectors.select("vec_id"), "vec_id", settings.max_sample)
     sample = vectors.join(ids.distinct(), "vec_id").orderBy(F.xxhash64("vec_id"), "embedding").limit(settings.max_sample)
     table = sample.select("embedding").toArrow()
@@ -109,8 +109,10 @@ def fit_index(vectors: DataFrame, settings: IndexSettings = IndexSettings()) ->
     dimension = len(table["embedding"][0])
     points = _matrix(table["embedding"], dimension)
     rotation, _ = np.linalg.qr(np.random.default_rng(7).standard_normal((dimension + 1, dimension + 1)))
-    index = Index(dimension, float(np.sqrt((points**2).sum(axis=1).max())), rotation, np.zeros((0, 0)))
-    n_lists = int(min(np.ceil(vectors.count() / settings.vectors_per_list), settings.max_lists, len(points)))
+    squared = F.aggregate("embedding", F.lit(0.0), lambda total, x: total + x.cast("double") * x.cast("double"))
+    n_vectors, longest = vectors.agg(F.count("*"), F.max(squared)).first()
+    index = Index(dimension, float(np.sqrt(longest)), rotation, np.zeros((0, 0)))
+    n_lists = int(min(np.ceil(n_vectors / settings.vectors_per_list), settings.max_lists, len(points)))
     return Index(dimension, index.length, rotation, _centres(index.lift(points), n_lists))
 
 
