@@ -33,7 +33,7 @@ TITLES = {
 _WORD = r"\p{Lu}[\p{Ll}’'-]+"
 PATTERNS = {
     "email": r"[A-Za-z0-9._%+-]+@[A-Za-z0-9-]+(?:\.[A-Za-z0-9-]+)*\.[A-Za-z]{2,}",
-    "secret": r"(?<![0-9A-Za-z])(?:[0-9a-f]{32,128}|AKIA[0-9A-Z]{16})(?![0-9A-Za-z])",
+    "secret": r"(?<![0-9A-Za-z])(?:[0-9A-Fa-f]{32,128}|AKIA[0-9A-Z]{16})(?![0-9A-Za-z])",
     "ip": r"(?<![0-9.])(?:[0-9]{1,3}\.){3}[0-9]{1,3}(?![0-9]|\.[0-9])",
     "iban": r"(?<![0-9A-Za-z])[A-Z]{2}[0-9]{2}(?: ?[A-Z0-9]{4}){3,7}(?: ?[A-Z0-9]{1,3})?(?![0-9A-Za-z])",
     "card": r"(?<![0-9A-Za-z])(?:[0-9]{13,19}|[0-9]{4}(?:[ -][0-9]{4}){3})(?![0-9A-Za-z])",
@@ -74,7 +74,8 @@ def _pieces(match: Column) -> Column:
         .otherwise(piece(w, F.concat(F.lit("given "), script, F.lit(" "), gender), F.lower(w))),
     )
     kind = _kind(match)
-    plain = F.when(kind == "email", F.lower(match)).when(kind.isin("ip", "secret"), match).otherwise(F.regexp_replace(match, "[^0-9A-Za-z]", ""))
+    hexadecimal = (kind == "secret") & ~match.startswith("AKIA")
+    plain = F.when((kind == "email") | hexadecimal, F.lower(match)).when(kind.isin("ip", "secret"), match).otherwise(F.regexp_replace(match, "[^0-9A-Za-z]", ""))
     return F.when(kind == "name", name).otherwise(F.array(piece(match, kind, plain)))
 
 
@@ -179,7 +180,7 @@ def _in_format_of(text: Column, surrogate: Column, kind: Column) -> Column:
     return (
         F.when(kind == "title", text)
         .when(kind.isin("card", "phone", "ssn", "iban"), spaced)
-        .when((text == F.upper(text)) & (kind == "email"), F.upper(surrogate))
+        .when((text == F.upper(text)) & kind.isin("email", "secret"), F.upper(surrogate))
         .otherwise(surrogate)
     )
 
