@@ -7,11 +7,14 @@ from ``labels.parquet`` (doc_id, quality 0 or 1, toxic 0 or 1), evaluation items
 
 from __future__ import annotations
 
+import secrets
+
 from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from merchlink.llm import decontamination, language, lines, mixing, neighbours, quality, sharding, simhash, surrogates, toxicity
 from merchlink.llm.samples import held_out
+from merchlink.session import new_output_dir
 from merchlink.sources.tables import read_table
 
 SHARDS = 16
@@ -130,7 +133,16 @@ def documents_without_repeated_lines(spark: SparkSession, data_dir: str) -> Data
 SURROGATE_KEY_CONF = "merchlink.surrogate.key"
 
 
-def documents_with_surrogates(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Every document with its personal data replaced; set ``merchlink.surrogate.key`` to a secret."""
+def surrogate_key(spark: SparkSession) -> str:
+    """The secret in ``merchlink.surrogate.key``, or a new random one, written below ``surrogate-key`` in the work folder."""
     key = spark.conf.get(SURROGATE_KEY_CONF, "")
+    if not key:
+        key = secrets.token_hex(32)
+        spark.range(1).select(F.lit(key)).write.text(new_output_dir(spark, "surrogate-key"))
+    return key
+
+
+def documents_with_surrogates(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Every document with its personal data replaced; surrogates agree between runs of the same ``merchlink.surrogate.key``."""
+    key = surrogate_key(spark)
     return surrogates.replace_personal_data(read_table(spark, data_dir, "documents").select("doc_id", "text"), key)
