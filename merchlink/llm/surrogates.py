@@ -11,9 +11,10 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from merchlink.llm.joins import join_few, with_keys
+from merchlink.llm.names import KNOWN_GIVEN_NAMES
 from merchlink.session import ensure_checkpoint_dir
 
-# Given names by script and gender: they detect names without a title, and replace given names.
+# Given names by script and gender that replace others.
 GIVEN_NAMES = {
     ("latin", "f"): ("Alice", "Anna", "Clara", "Elena", "Emma", "Hannah", "Julia", "Laura", "Lucia", "Maria", "Marie", "Sarah", "Sofia", "Susan"),
     ("latin", "m"): ("Carlos", "Daniel", "David", "Felix", "Hans", "James", "John", "Jose", "Louis", "Martin", "Michael", "Paul", "Peter", "Thomas"),
@@ -30,7 +31,12 @@ TITLES = {
     "m": ("Mr.", "Mr", "Herr", "Monsieur", "Señor", "Sr.", "господин", "г-н"),
 }
 
-_WORD = r"\p{Lu}[\p{Ll}’'-]+"
+_GIVEN = {g: sorted(set().union(*(names[k] for names in (GIVEN_NAMES, KNOWN_GIVEN_NAMES) for k in names if k[1] == g))) for g in TITLES}
+_TITLES = [t for g in TITLES for t in TITLES[g]]
+_WORD = r"(?:\p{Lu}\p{Ll}+|\p{Lu}[’']\p{Lu}\p{Ll}+)(?:-?\p{Lu}\p{Ll}+)*(?!\p{L})"
+_INITIAL = r"\p{Lu}[.]"
+# titles that are not themselves a capitalised word, initials, and words that do not begin an e-mail address
+_PART = rf"(?:{'|'.join(t.replace('.', '[.]') for t in _TITLES if t[-1] == '.' or t[0].islower())}|{_INITIAL}|{_WORD}(?![A-Za-z0-9._%+-]*@))"
 PATTERNS = {
     "email": r"[A-Za-z0-9._%+-]+@[A-Za-z0-9-]+(?:\.[A-Za-z0-9-]+)*\.[A-Za-z]{2,}",
     "secret": r"(?<![0-9A-Za-z])(?:[0-9A-Fa-f]{32,128}|AKIA[0-9A-Z]{16})(?![0-9A-Za-z])",
@@ -39,10 +45,21 @@ PATTERNS = {
     "card": r"(?<![0-9A-Za-z])(?:[0-9]{13,19}|[0-9]{4}(?:[ -][0-9]{4}){3})(?![0-9A-Za-z])",
     "phone": r"(?<![0-9A-Za-z])(?:\+[0-9]{1,3}[ .-]?)?(?:\([0-9]{2,4}\) ?|[0-9]{3}[.-])[0-9]{3}[ .-][0-9]{4}(?![0-9A-Za-z])|\+[0-9]{1,3}(?:[ .-]?[0-9]{2,4}){2,5}(?![0-9A-Za-z])",
     "ssn": r"(?<![0-9A-Za-z-])[0-9]{3}-[0-9]{2}-[0-9]{4}(?![0-9A-Za-z-])",
-    "name": rf"(?<!\p{{L}})(?:(?:{'|'.join(t.replace('.', '[.]') for g in ('f', 'm') for t in TITLES[g])}) {_WORD}(?: {_WORD})?"
-    rf"|(?:{'|'.join(n for names in GIVEN_NAMES.values() for n in names)}) {_WORD})(?!\p{{L}})",
 }
-ANY = "|".join(f"(?:{p})" for p in PATTERNS.values())
+_VALUES = "|".join(f"(?:{p})" for p in PATTERNS.values())
+PATTERNS["name"] = rf"(?<!\p{{L}}){_PART}(?: {_PART})+(?!\p{{L}})"  # capitalised words in a row: a name may be among them
+ANY = rf"{_VALUES}|(?:{PATTERNS['name']})"
+ANY_WORD = rf"{_VALUES}|(?:(?<!\p{{L}}){_WORD})"
+
+
+def _is_given(word: Column, *genders: str) -> Column:
+    """Whether a word, or the first part of a double name, is a known given name."""
+    return F.substring_index(word, "-", 1).isin(*[n for g in genders for n in _GIVEN[g]])
+
+
+def _may_be_personal(match: Column) -> Column:
+    """False for capitalised words without any title or given name among them."""
+    return match.rlike("[0-9@]") | ~match.contains(" ") | F.exists(F.split(match, " "), lambda w: w.isin(*_TITLES) | _is_given(w, "f", "m"))
 
 
 def _kind(match: Column) -> Column:
@@ -53,26 +70,41 @@ def _kind(match: Column) -> Column:
     return kind
 
 
+def _roles(words: Column) -> Column:
+    """What each of some capitalised words in a row is: title, given, initial, family, or other."""
+
+    def add(roles: Column, word: Column) -> Column:
+        before = F.element_at(roles, -1)
+        last = F.size(roles) == F.size(words)  # the array starts with one role before the first word
+        in_name = before.isin("title", "given", "initial")
+        role = (
+            F.when(word.isin(*_TITLES), "title")
+            .when(word.rlike(f"^{_INITIAL}$"), F.when(in_name, "initial").otherwise("other"))
+            .when(~last & ((before == "title") | _is_given(word, "f", "m")), "given")
+            .when(in_name, "family")
+            .otherwise("other")
+        )
+        return F.concat(roles, F.array(role))
+
+    return F.aggregate(words, F.array(F.lit("other")), add)
+
+
 def _pieces(match: Column) -> Column:
-    """What is replaced on its own: parts of a name, or all of any other match; titles are kept.
+    """What is replaced on its own: given and family names among capitalised words, or all of any other match.
 
     Each piece has its text, its kind, and the identity that spellings of one value share.
     """
     words = F.split(match, " ")
-    title = {g: F.get(words, F.lit(0)).isin(*TITLES[g]) for g in TITLES}
-    given = {g: F.exists(words, lambda w: w.isin(*[n for (_, own), names in GIVEN_NAMES.items() if own == g for n in names])) for g in TITLES}
-    gender = F.when(title["f"], "f").when(title["m"], "m").when(given["f"], "f").otherwise("m")
-    titled = title["f"] | title["m"]
+    title = {g: F.exists(words, lambda w: w.isin(*TITLES[g])) for g in TITLES}
+    gender = F.when(title["f"], "f").when(title["m"], "m").when(F.exists(words, lambda w: _is_given(w, "f")), "f").otherwise("m")
     script = F.when(match.rlike(r"\p{IsCyrillic}"), "cyrillic").otherwise("latin")
     piece = lambda text, kind, identity: F.struct(text.alias("text"), kind.alias("kind"), identity.alias("identity"))
-    last = F.size(words) - 1
     family = F.when(script == "cyrillic", F.concat(F.lit("family cyrillic "), gender)).otherwise(F.lit("family latin"))
-    name = F.transform(
-        words,
-        lambda w, i: F.when((i == 0) & titled, piece(w, F.lit("title"), w))
-        .when(i == last, piece(w, family, F.lower(w)))
-        .otherwise(piece(w, F.concat(F.lit("given "), script, F.lit(" "), gender), F.lower(w))),
+    own_gender = lambda w: F.when(_is_given(w, "f"), "f").when(_is_given(w, "m"), "m").otherwise(gender)
+    named = lambda w, role: F.when(role == "family", piece(w, family, F.lower(w))).when(
+        role == "given", piece(w, F.concat(F.lit("given "), script, F.lit(" "), own_gender(w)), F.lower(w))
     )
+    name = F.array_compact(F.zip_with(words, F.slice(_roles(words), 2, F.size(words)), named))
     kind = _kind(match)
     hexadecimal = (kind == "secret") & ~match.startswith("AKIA")
     plain = F.when((kind == "email") | hexadecimal, F.lower(match)).when(kind.isin("ip", "secret"), match).otherwise(F.regexp_replace(match, "[^0-9A-Za-z]", ""))
@@ -178,46 +210,51 @@ def _in_format_of(text: Column, surrogate: Column, kind: Column) -> Column:
         lambda s: s["done"],
     )
     return (
-        F.when(kind == "title", text)
-        .when(kind.isin("card", "phone", "ssn", "iban"), spaced)
+        F.when(kind.isin("card", "phone", "ssn", "iban"), spaced)
         .when((text == F.upper(text)) & kind.isin("email", "secret"), F.upper(surrogate))
         .otherwise(surrogate)
     )
 
 
 def replace_personal_data(documents: DataFrame, key: str) -> DataFrame:
-    """Replace personal data in ``text`` and add ``replaced``, the number of places.
+    """Replace personal data in ``text`` and add ``replaced``, the number of places (each part of a name is one).
 
     Found are e-mail and IP addresses, phone, card, bank account and social security
-    numbers, access keys, and names after a title or beginning with a common given name.
+    numbers, access keys, and names after a title or beginning with a known given name.
     Given and family names are replaced one by one, so "Anna Berg" and "Frau Berg" stay
-    the same person.  All rows and other columns stay; null and empty texts have nothing to
-    replace.  Texts without personal data are not moved.
+    the same person, and wherever else they stand as words in the same document.  All rows and other
+    columns stay; null and empty texts have nothing to replace.  Texts without personal data are not moved.
     """
     ensure_checkpoint_dir(documents.sparkSession)
     columns = [c for c in documents.columns if c != "replaced"]
-    matches = F.regexp_extract_all("text", F.lit(ANY), F.lit(0))
+    matches = F.filter(F.regexp_extract_all("text", F.lit(ANY), F.lit(0)), _may_be_personal)
     found = documents.select(with_keys(), F.explode(matches).alias("match")).distinct().checkpoint()
-    affected = found.select("doc_key").distinct()
-    spelled = found.select("match").distinct().select("match", F.posexplode(_pieces(F.col("match"))).alias("at", "piece")).select("match", "at", "piece.*")
-    values = choose_surrogates(spelled.where("kind <> 'title'").select("kind", "identity"), key)
-    written = (
-        spelled.join(values, ["kind", "identity"], "left")
-        .groupBy("match")
-        .agg(F.array_sort(F.collect_list(F.struct("at", _in_format_of(F.col("text"), F.col("surrogate"), F.col("kind")).alias("new")))).alias("new"))
-        .select("match", F.array_join("new.new", " ").alias("new"))
+    spelled = found.select("match").distinct().select("match", F.explode(_pieces(F.col("match"))).alias("piece")).select("match", "piece.*").checkpoint()
+    values = choose_surrogates(spelled.select("kind", "identity"), key)
+    written = spelled.join(values, ["kind", "identity"]).select(
+        "match", "text", F.struct("kind", _in_format_of(F.col("text"), F.col("surrogate"), F.col("kind")).alias("new")).alias("change")
+    )
+    changes = (
+        found.join(written, "match")
+        .groupBy("doc_key", "text")
+        .agg(F.min("change").alias("change"))  # a word that is a given and a family name in one text counts as the latter
+        .groupBy("doc_key")
+        .agg(F.map_from_entries(F.collect_list(F.struct("text", "change.new"))).alias("changes"))
+        .checkpoint()
     )
-    changes = found.join(written, "match").groupBy("doc_key").agg(F.map_from_entries(F.collect_list(F.struct("match", "new"))).alias("changes"))
-    between = F.split("text", ANY, -1)
+    affected = changes.select("doc_key")
+    words = F.regexp_extract_all("text", F.lit(ANY_WORD), F.lit(0))
+    between = F.split("text", ANY_WORD, -1)
     rewritten = F.concat(
-        F.array_join(F.transform("matches", lambda m, i: F.concat(F.get("between", i), F.element_at("changes", m))), ""),
+        F.array_join(F.transform("matches", lambda m, i: F.concat(F.get("between", i), F.coalesce(F.try_element_at("changes", m), m))), ""),
         F.element_at("between", -1),
     )
+    replaced = F.size(F.filter("matches", lambda m: F.map_contains_key("changes", m)))
     changed = (
         join_few(documents.select(F.struct(*columns).alias("row"), "text", with_keys()), affected, "doc_key", "left_semi")
         .join(changes, "doc_key")
-        .select("row", "changes", matches.alias("matches"), between.alias("between"))
-        .select(*[rewritten.alias(c) if c == "text" else F.col("row")[c].alias(c) for c in columns], F.size("matches").alias("replaced"))
+        .select("row", "changes", words.alias("matches"), between.alias("between"))
+        .select(*[rewritten.alias(c) if c == "text" else F.col("row")[c].alias(c) for c in columns], replaced.alias("replaced"))
     )
     unchanged = join_few(documents.select(F.struct(*columns).alias("row"), with_keys()), affected, "doc_key", "left_anti")
     return unchanged.select("row.*", F.lit(0).alias("replaced")).unionByName(changed)
