@@ -33,7 +33,8 @@ TITLES = {
 
 _GIVEN = {g: sorted(set().union(*(names[k] for names in (GIVEN_NAMES, KNOWN_GIVEN_NAMES) for k in names if k[1] == g))) for g in TITLES}
 _TITLES = [t for g in TITLES for t in TITLES[g]]
-_WORD = r"(?:\p{Lu}\p{Ll}+|\p{Lu}[’']\p{Lu}\p{Ll}+)(?:-?\p{Lu}\p{Ll}+)*(?!\p{L})"
+# possessive repeats: others take stack for each word, and overflow it on long texts in title case
+_WORD = r"\p{Lu}(?:[’']\p{Lu})?+\p{Ll}++(?:-?+\p{Lu}\p{Ll}++)*+(?!\p{L})"
 _INITIAL = r"\p{Lu}[.]"
 # titles that are not themselves a capitalised word, initials, and words that do not begin an e-mail address
 _PART = rf"(?:{'|'.join(t.replace('.', '[.]') for t in _TITLES if t[-1] == '.' or t[0].islower())}|{_INITIAL}|{_WORD}(?![A-Za-z0-9._%+-]*@))"
@@ -47,7 +48,7 @@ PATTERNS = {
     "ssn": r"(?<![0-9A-Za-z-])[0-9]{3}-[0-9]{2}-[0-9]{4}(?![0-9A-Za-z-])",
 }
 _VALUES = "|".join(f"(?:{p})" for p in PATTERNS.values())
-PATTERNS["name"] = rf"(?<!\p{{L}}){_PART}(?: {_PART})+(?!\p{{L}})"  # capitalised words in a row: a name may be among them
+PATTERNS["name"] = rf"(?<!\p{{L}}){_PART}(?: {_PART})++"  # capitalised words in a row: a name may be among them
 ANY = rf"{_VALUES}|(?:{PATTERNS['name']})"
 ANY_WORD = rf"{_VALUES}|(?:(?<!\p{{L}}){_WORD})"
 
