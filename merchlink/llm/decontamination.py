@@ -56,7 +56,8 @@ def find_items(documents: DataFrame, items: DataFrame, window_words: int = 10, s
         .where("size(words) > 0")
         .distinct()
     )
-    # lower() also folds non-ASCII letters: at worst that adds candidates, never loses one
+    # lower() also folds non-ASCII letters: at worst that adds candidates.  Both sides fold word by word, since
+    # the lower case of a Greek sigma depends on the letters around it.
     folded = lambda words: F.transform(words, lambda w: F.lower(w))
     lengths = sorted(r[0] for r in items.select(F.least(F.size("words"), F.lit(shingle_words))).distinct().collect())
     windows = None
@@ -79,7 +80,7 @@ def find_items(documents: DataFrame, items: DataFrame, window_words: int = 10, s
             ).alias("w"),
         )
         found = found.select("item_id", "w.window", "w.n_words", F.posexplode("w.shingles").alias("ahead", "shingle"))
-        text_words = split_words(F.lower("text"))
+        text_words = folded(split_words(F.col("text")))
         in_corpus = documents.select(_document_key().alias("doc_key"), text_words.alias("words")).select(
             "doc_key", F.size("words").alias("doc_words"), F.posexplode(_shingles(F.col("words"), length)).alias("at", "shingle")
         )
