@@ -17,6 +17,7 @@ import xxhash
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from merchlink.llm.joins import join_few, with_keys
 from merchlink.operators.components import connected_components
 from merchlink.session import ensure_checkpoint_dir
 
@@ -151,9 +152,26 @@ def near_duplicates(documents: DataFrame, shingle_words: int = 3, max_distance:
 
 
 def drop_near_duplicates(documents: DataFrame, shingle_words: int = 3, max_distance: int = 3) -> DataFrame:
-    """Keep one document of each group of near duplicates, the one with the smallest doc_id.
+    """Keep one row of each group of near duplicates, the one with the smallest doc_id; null ids come last.
 
-    A doc_id names a document: rows that repeat one are kept or dropped together.  Rows with a null doc_id stay.
+    Rows are told apart by doc_id and text, so different texts under one id are judged on their own.
+    Of rows that repeat both, one stays.
     """
-    later = near_duplicates(documents, shingle_words, max_distance).where("doc_id > component_id").select("doc_id").distinct()
-    return documents.join(later, "doc_id", "left_anti").select(documents.columns)
+    ensure_checkpoint_dir(documents.sparkSession)
+    marked = add_fingerprint(documents.select("doc_id", "text"), shingle_words).select("doc_id", with_keys(), "fingerprint").checkpoint()
+    connected = connected_components(fingerprint_links(marked, max_distance)).withColumnRenamed("node", "fingerprint")
+    order = F.struct(F.col("doc_id").isNull().alias("unnamed"), "doc_id", "doc_key")
+    kept = (
+        marked.groupBy("fingerprint")
+        .agg(F.min(order).alias("first"))
+        .join(connected, "fingerprint", "left")
+        .groupBy(F.coalesce("component", "fingerprint"))
+        .agg(F.min("first").alias("first"))
+        .select("first.doc_key", F.lit(True).alias("kept"))
+    )
+    counted = marked.groupBy("doc_key").agg(F.count("*").alias("n")).join(kept, "doc_key", "left")
+    others = counted.where("kept is null or n > 1").select("doc_key", F.col("kept").isNotNull().alias("repeated")).checkpoint()
+    rows = documents.select(F.struct(*documents.columns).alias("row"), with_keys())
+    single = join_few(rows, others.select("doc_key"), "doc_key", "left_anti").select("row.*")
+    repeated = join_few(rows, others.where("repeated").select("doc_key"), "doc_key", "left_semi")
+    return single.unionByName(repeated.groupBy("doc_key").agg(F.min_by("row", F.xxhash64("row")).alias("row")).select("row.*"))
