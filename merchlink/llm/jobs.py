@@ -1,8 +1,9 @@
-"""Corpus jobs over a data folder: each takes ``(spark, data_dir)`` and returns one row per document.
+"""Corpus jobs over a data folder: each takes ``(spark, data_dir)`` and returns a DataFrame.
 
 Documents are read whole from ``documents.parquet`` (doc_id, text, lang, source), labels
 from ``labels.parquet`` (doc_id, quality 0 or 1, toxic 0 or 1), evaluation items from
-``benchmark.parquet`` (item_id, text) and vectors from ``embeddings.parquet``.
+``benchmark.parquet`` (item_id, text), vectors from ``embeddings.parquet`` and web pages from
+``pages.parquet`` (page_id, url, html).
 """
 
 from __future__ import annotations
@@ -12,7 +13,7 @@ import secrets
 from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
-from merchlink.llm import decontamination, language, lines, mixing, neighbours, quality, sharding, simhash, surrogates, toxicity
+from merchlink.llm import decontamination, infilling, language, lines, mixing, neighbours, pages, quality, sharding, simhash, surrogates, toxicity
 from merchlink.llm.samples import held_out
 from merchlink.session import new_output_dir
 from merchlink.sources.tables import read_table
@@ -146,3 +147,23 @@ def documents_with_surrogates(spark: SparkSession, data_dir: str) -> DataFrame:
     """Every document with its personal data replaced; surrogates agree between runs of the same ``merchlink.surrogate.key``."""
     key = surrogate_key(spark)
     return surrogates.replace_personal_data(read_table(spark, data_dir, "documents").select("doc_id", "text"), key)
+
+
+def infilled_documents(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Every document as a fill-in-the-middle example: where it is cut, and digests of the new and the restored text."""
+    digest = lambda text: F.sha2(text.cast("binary"), 256)
+    return infilling.fill_in_middle(read_table(spark, data_dir, "documents").select("doc_id", "text"), seed=1).select(
+        "doc_id",
+        "n",
+        "form",
+        "prefix_chars",
+        "middle_chars",
+        digest(F.col("infilling")).alias("output_sha256"),
+        digest(infilling.restored()).alias("restored_sha256"),
+    )
+
+
+def page_texts(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The main text of every web page, without menus, adverts and other parts of the site's template."""
+    found = pages.extract_text(read_table(spark, data_dir, "pages").select("page_id", "url", "html"))
+    return found.withColumn("n_chars", F.length("text").cast("long"))

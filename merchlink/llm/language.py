@@ -18,6 +18,7 @@ from pyspark.sql import functions as F
 
 from merchlink.llm.joins import join_parameters
 from merchlink.llm.text_features import LOWER, TextSlice, text_slices, words_of
+from merchlink.llm.sharing import share
 
 BITS = 16
 UNDETERMINED = "und"
@@ -212,13 +213,13 @@ def identify(documents: DataFrame, model: LanguageModel) -> DataFrame:
     one without a letter, gets ``und``, 0 and no spans.  So does every text if nothing was
     learned.  Columns of these names are replaced; all others stay.
     """
-    shared = documents.sparkSession.sparkContext.broadcast(model)  # fixed size per language
+    shared = share(documents.sparkSession, model)  # fixed size per language
     spans_type = pa.list_(pa.struct([("start", pa.int32()), ("length", pa.int32()), ("language", pa.string())]))
     result_type = "struct<language: string, score: double, spans: array<struct<start: int, length: int, language: string>>>"
 
     @F.arrow_udf(result_type)
     def languages_of(texts: pa.Array) -> pa.Array:
-        m = shared.value
+        m = shared()
         names = pa.array([*m.languages, UNDETERMINED])
         chosen, scores, span_parts = [], [], []
         for part in text_slices(texts):

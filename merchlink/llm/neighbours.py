@@ -18,6 +18,7 @@ from pyspark.sql import functions as F
 
 from merchlink.llm.samples import bounded_sample
 from merchlink.session import ensure_checkpoint_dir
+from merchlink.llm.sharing import share
 
 BLOCK = 4096  # vectors, and queries, that meet in one task at a time
 
@@ -171,11 +172,11 @@ def search(vectors: DataFrame, queries: DataFrame, k: int = 20, settings: IndexS
     index = fit_index(vectors, settings)
     if index is None:
         return spark.createDataFrame([], "query_id long, rank int, vec_id long, score double")
-    shared = spark.sparkContext.broadcast(index)  # at most max_lists centres
+    shared = share(spark, index)  # at most max_lists centres
 
     @F.arrow_udf("int")
     def own_list(column: pa.Array) -> pa.Array:
-        i = shared.value
+        i = shared()
         return pa.array(_nearest(i.lift(_matrix(column, i.dimension)), i.centres, 1)[0][:, 0].astype(np.int32))
 
     listed = vectors.withColumn("list", own_list("embedding")).checkpoint()
@@ -185,7 +186,7 @@ def search(vectors: DataFrame, queries: DataFrame, k: int = 20, settings: IndexS
 
     @F.arrow_udf("array<int>")
     def probed_lists(column: pa.Array) -> pa.Array:
-        i = shared.value
+        i = shared()
         order, _ = _nearest(i.lift_queries(_matrix(column, i.dimension)), i.centres, max(len(i.centres), 2))
         needed = (np.cumsum(held[order], axis=1) <= k).sum(axis=1) + 1
         return pa.array([row[: max(probes, n)].astype(np.int32) for row, n in zip(order, needed)], pa.list_(pa.int32()))
@@ -202,7 +203,7 @@ def search(vectors: DataFrame, queries: DataFrame, k: int = 20, settings: IndexS
     right = asked.join(blocks, "list").select("list", every("vector_blocks").alias("v"), part("query_blocks").alias("q"), F.col("vec_id").alias("query_id"), F.col("embedding").alias("query"))
 
     def compare(candidates: pa.Table, probing: pa.Table) -> pa.Table:
-        i = shared.value
+        i = shared()
         if candidates.num_rows and probing.num_rows:
             columns = scan(
                 i,

@@ -17,6 +17,7 @@ from pyspark.sql import functions as F
 
 from merchlink.llm.samples import bounded_sample
 from merchlink.llm.text_features import TextSlice, buckets, distinct_per_row, mix, shapes_of, text_slices, words_of
+from merchlink.llm.sharing import share
 
 BITS = 18
 FORMS = 1 << (BITS - 1)  # features from here on describe form, those below it words
@@ -179,11 +180,11 @@ def grade(documents: DataFrame, model: OrdinalModel, at_least: int = 1) -> DataF
     Whole texts are read.  Columns of these names are replaced, all others stay.  Null and
     empty texts sit in the middle of the axis and get the average grade.
     """
-    shared = documents.sparkSession.sparkContext.broadcast(model)  # 2**BITS weights, whatever the corpus
+    shared = share(documents.sparkSession, model)  # 2**BITS weights, whatever the corpus
 
     @F.arrow_udf("struct<expected_grade: double, tail_probability: double>")
     def graded(texts: pa.Array) -> pa.Array:
-        m = shared.value
+        m = shared()
         reach = 1.0 - _sigmoid(m.thresholds[None, :] - positions(texts, m)[:, None])
         return pa.StructArray.from_arrays(
             [pa.array(reach.sum(axis=1)), pa.array(reach[:, at_least - 1])], names=["expected_grade", "tail_probability"]
