@@ -9,8 +9,8 @@ range-partitions on the full sort key (pass, key, then the record id), so even o
 key holding a third of all rows splits over many tasks.  It materializes that
 layout with a reliable checkpoint, counts rows per partition (a table of
 partitions x passes rows, safe to broadcast) and turns the counts into offsets.
-Pairs then come from an equi-join on the position, which needs no replication of
-boundary rows and no single-partition window.
+Pairs then come from rows dealt into short stretches of positions, so every row is
+shuffled once and no stretch depends on how often a key occurs.
 """
 
 from __future__ import annotations
@@ -25,6 +25,9 @@ from merchlink.functions.keys import blocking_key
 from merchlink.session import ensure_checkpoint_dir
 
 
+STRETCH = 4096  # positions that are paired in one group
+
+
 @dataclass(frozen=True)
 class BlockingPass:
     """One pass: an ordered key spec of (column, prefix length) and a window size."""
@@ -114,34 +117,33 @@ def neighbourhood_pairs(
 
     ``windows`` maps a group (pass) to its window, or is one window for all.
     The earlier row is ``left_*``, the later one ``right_*``; ``carry`` columns are
-    copied to both sides.  Exact for any partitioning: an equi-join on position.
+    copied to both sides.  Rows are dealt once into stretches of ``STRETCH`` positions, whatever
+    the window; the last few rows of a stretch also go to the next one, so no pair is lost.
     """
     if isinstance(windows, int):
-        windows = {None: windows}
-    if any(w < 2 for w in windows.values()):
-        raise ValueError("a sorted-neighbourhood window must be at least 2")
-    if None in windows:
-        span = F.lit(windows[None] - 1)
+        span, longest = F.lit(windows - 1), windows - 1
+        smallest = windows
     else:
-        span = None
-        for g, w in windows.items():
-            span = (F.when(F.col(group_col) == g, F.lit(w - 1)) if span is None else span.when(F.col(group_col) == g, F.lit(w - 1)))
-        span = span.otherwise(F.lit(0))
-    right = positioned.select(
-        group_col,
-        F.col(pos_col).alias("right_pos"),
-        *[F.col(c).alias(f"right_{c}") for c in carry],
-        F.explode(F.sequence(F.lit(1), F.greatest(span, F.lit(1)))).alias("_back"),
-        span.alias("_span"),
-    ).where(F.col("_back") <= F.col("_span"))
-    right = right.withColumn("left_pos", F.col("right_pos") - F.col("_back")).where(F.col("left_pos") >= 1)
-    left = positioned.select(
-        group_col, F.col(pos_col).alias("left_pos"), *[F.col(c).alias(f"left_{c}") for c in carry]
+        span, longest, smallest = F.lit(0), max(windows.values()) - 1, min(windows.values())
+        for group, window in windows.items():
+            span = F.when(F.col(group_col) == group, F.lit(window - 1)).otherwise(span)
+    if smallest < 2:
+        raise ValueError("a sorted-neighbourhood window must be at least 2")
+    size = max(STRETCH, longest)
+    stretch = F.floor((F.col(pos_col) - 1) / size)
+    also_next = F.when((F.col(pos_col) - 1) % size >= size - longest, stretch + 1)
+    dealt = positioned.select(
+        group_col, F.col(pos_col).alias("right_pos"), *[F.col(c).alias(f"right_{c}") for c in carry],
+        stretch.alias("_own"), F.explode(F.array_compact(F.array(stretch, also_next))).alias("_stretch"),
     )
-    return right.join(left, [group_col, "left_pos"]).select(
+    order = Window.partitionBy(group_col, "_stretch").orderBy("right_pos")
+    row = F.struct(F.col("right_pos").alias("left_pos"), *[F.col(f"right_{c}").alias(f"left_{c}") for c in carry])
+    before = F.array_compact(F.array(*[F.when(F.lit(back) <= span, F.lag(row, back).over(order)) for back in range(1, longest + 1)]))
+    pairs = dealt.withColumn("_before", before).where(F.col("_own") == F.col("_stretch")).withColumn("_left", F.explode("_before"))
+    return pairs.select(
         group_col,
-        "left_pos",
-        *[f"left_{c}" for c in carry],
+        "_left.left_pos",
+        *[f"_left.left_{c}" for c in carry],
         "right_pos",
         *[f"right_{c}" for c in carry],
     )
