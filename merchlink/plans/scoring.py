@@ -6,11 +6,15 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from merchlink.functions import similarity as sim
-from merchlink.functions.text import key_field
-from merchlink.operators.blocking import unordered_pairs
+from merchlink.functions.text import key_field, zip5_of
+from merchlink.operators.blocking import blocking_keys, global_positions, neighbourhood_pairs, unordered_pairs
+from merchlink.operators.matching import match_probabilities, outcome
+from merchlink.operators.pair_pruning import prune_pairs, shared_weight, with_telling_words
 from merchlink.operators.scoring import Comparison, compare_pairs, score_by_names
-from merchlink.plans.blocking import candidate_pairs
-from merchlink.plans.common import NAME_CITY_PASS, RECORD_ID, write_and_read_parquet
+from merchlink.operators.text_search import words
+from merchlink.plans.blocking import ORDER, candidate_pairs
+from merchlink.plans.common import DEFAULT_PASSES, NAME_CITY_PASS, RECORD_ID, unique_merchant_records, write_and_read_parquet
+from merchlink.session import ensure_checkpoint_dir
 
 PAIR_KEYS = ["left_source_file", "left_line_no", "right_source_file", "right_line_no"]
 
@@ -125,3 +129,32 @@ def likely_duplicate_pairs(spark: SparkSession, data_dir: str, max_name_dist: fl
         .where((F.col("name_dist") <= max_name_dist) & F.col("_same_street"))
         .drop("_same_street")
     )
+
+
+PAIR_IDS = ["a_source_file", "a_line_no", "b_source_file", "b_line_no"]
+MATCH_FIELDS = ("name", "addr1", "city", "zip", "phone")
+
+
+def estimate_match_probabilities(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Every candidate pair with the probability that both records are the same business.
+
+    The weight of each field's agreement is learned from all pairs, so no threshold has to be set by hand."""
+    ensure_checkpoint_dir(spark)
+    pairs = unordered_pairs(candidate_pairs(spark, data_dir, extra=MATCH_FIELDS), [*RECORD_ID, *MATCH_FIELDS])
+    value = lambda side, c: key_field(zip5_of(f"{side}_{c}") if c == "zip" else f"{side}_{c}")
+    outcomes = {f"{c}_outcome": outcome(value("a", c), value("b", c)) for c in MATCH_FIELDS}
+    return match_probabilities(pairs, outcomes).select(*PAIR_IDS, *outcomes, "match_probability")
+
+
+def prune_candidate_pairs(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The candidate pairs worth scoring: for each record those that share its most telling words."""
+    fields = ("name", "addr1", "city", "zip")
+    records = unique_merchant_records(spark, data_dir, list(fields))
+    all_words = F.flatten(F.array(words("name"), words("addr1"), words("city"), words(zip5_of("zip"))))
+    told = with_telling_words(records, all_words, RECORD_ID)
+    keyed = blocking_keys(told, DEFAULT_PASSES, keep=[*RECORD_ID, "telling_words"])
+    pairs = neighbourhood_pairs(global_positions(keyed, ORDER), {p.pass_no: p.window for p in DEFAULT_PASSES}, carry=[*RECORD_ID, "telling_words"])
+    weighed = pairs.withColumn("weight", shared_weight(F.col("left_telling_words"), F.col("right_telling_words")))
+    left, right = (F.struct(*[F.col(f"{side}_{c}").alias(c) for c in RECORD_ID]) for side in ("left", "right"))
+    once = weighed.groupBy(F.least(left, right).alias("a"), F.greatest(left, right).alias("b")).agg(F.max("weight").alias("weight"))
+    return prune_pairs(once.select(*[F.col(f"{s}.{c}").alias(f"{s}_{c}") for s in "ab" for c in RECORD_ID], "weight"), RECORD_ID)
