@@ -15,8 +15,9 @@ from merchlink.functions.text import (
     vendor_of,
     zip5_of,
 )
+from merchlink.operators.dependencies import discover_rules, rule_breakers
 from merchlink.operators.quality import DEFAULT_ROLES, mandatory_first, pack_passthrough, validate_records
-from merchlink.plans.common import merchant_records, write_and_read_parquet
+from merchlink.plans.common import RECORD_ID, merchant_records, unique_merchant_records, write_and_read_parquet
 from merchlink.session import new_output_dir
 from merchlink.sources.delimited import read_delimited, write_delimited
 from merchlink.sources.feed import drop_empty_lines, mark_accepted, parse_feed_lines, read_numbered_lines, strip_junk_lines, trailer_report
@@ -186,3 +187,17 @@ def export_delimited_extract(spark: SparkSession, data_dir: str, sep: str = "~",
     path = new_output_dir(spark, "merchant_extract")
     write_delimited(recs, path, sep=sep, max_files=max_files, quoted_breaks=True)
     return read_delimited(spark, path, recs.schema, sep=sep, quoted_breaks=True)
+
+
+RULE_COLUMNS = ("name", "addr1", "addr2", "city", "state", "zip", "country", "phone", "category")
+
+
+def discover_quality_rules(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Which merchant columns determine others in at least 95% of the records, such as zip and state.
+
+    The records that break each rule are written below ``quality_rule_breakers`` in the work folder."""
+    records = unique_merchant_records(spark, data_dir, list(RULE_COLUMNS))
+    rules, n_rows = discover_rules(records, RULE_COLUMNS)
+    rule_breakers(records, list(rules), RECORD_ID).write.parquet(new_output_dir(spark, "quality_rule_breakers"))
+    rows = [(",".join(rule.determinant), rule.dependent, broken, broken / n_rows) for rule, broken in rules.items() if n_rows]
+    return spark.createDataFrame(rows, "determinant string, dependent string, n_violations long, error double")
