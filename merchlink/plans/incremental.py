@@ -20,6 +20,7 @@ from merchlink.session import job_state_dir
 from merchlink.sources.fs import child_dirs, is_committed
 from merchlink.sources.tables import table_path
 from merchlink.streaming.ingest import stream_master_upsert, stream_validated_ingest
+from merchlink.streaming.uncorrected import stream_uncorrected_records
 
 VALIDATED = ("surr_key", "rec_id", *DEFAULT_ROLES.fields(), "comments")
 
@@ -90,3 +91,10 @@ def stream_upsert_merchant_master(spark: SparkSession, data_dir: str, state_dir:
     source = table_path(data_dir, "merchant_records")
     state_dir = state_dir or job_state_dir(spark, "stream_master", data_dir)
     return stream_master_upsert(spark, source, spark.read.parquet(source).schema, state_dir, columns=list(MASTER_COLUMNS))
+
+
+def stream_report_uncorrected_records(spark: SparkSession, data_dir: str, state_dir: str | None = None) -> DataFrame:
+    """Failing merchant records that no later delivery corrects within 30 days, reported as the stream passes that day."""
+    sources = [table_path(data_dir, table) for table in ("merchant_records", "merchant_corrections")]
+    state_dir = state_dir or job_state_dir(spark, "uncorrected_records", data_dir)
+    return stream_uncorrected_records(spark, sources, spark.read.parquet(sources[0]).schema, state_dir)
