@@ -15,7 +15,6 @@ from pyspark.sql import functions as F
 
 from merchlink.llm import decontamination, infilling, language, lines, mixing, neighbours, pages, quality, sharding, simhash, surrogates, toxicity
 from merchlink.llm.samples import held_out
-from merchlink.session import new_output_dir
 from merchlink.sources.tables import read_table
 
 SHARDS = 16
@@ -135,12 +134,8 @@ SURROGATE_KEY_CONF = "merchlink.surrogate.key"
 
 
 def surrogate_key(spark: SparkSession) -> str:
-    """The secret in ``merchlink.surrogate.key``, or a new random one, written below ``surrogate-key`` in the work folder."""
-    key = spark.conf.get(SURROGATE_KEY_CONF, "")
-    if not key:
-        key = secrets.token_hex(32)
-        spark.range(1).select(F.lit(key)).write.text(new_output_dir(spark, "surrogate-key"))
-    return key
+    """The secret in ``merchlink.surrogate.key``, or a new random one that is written nowhere."""
+    return spark.conf.get(SURROGATE_KEY_CONF, "") or secrets.token_hex(32)
 
 
 def documents_with_surrogates(spark: SparkSession, data_dir: str) -> DataFrame:

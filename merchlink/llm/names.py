@@ -75,4 +75,10 @@ KNOWN_GIVEN_NAMES = {
         Владимир Владислав Всеволод Вячеслав Геннадий Георгий Герман Глеб Григорий Давид Даниил Данила Денис Дмитрий Евгений Егор Иван Игорь Илья Иосиф Кирилл
         Константин Лев Леонид Лука Максим Марат Марк Матвей Михаил Никита Николай Олег Павел Пётр Петр Роман Ростислав Руслан Савелий Святослав Семён Семен Сергей
         Станислав Степан Тарас Тимофей Тимур Фёдор Федор Филипп Эдуард Эмиль Юрий Яков Ярослав""".split()),
+    ("greek", "f"): frozenset("""
+        Αγγελική Αικατερίνη Αλεξάνδρα Αναστασία Άννα Βασιλική Γεωργία Δέσποινα Δήμητρα Ειρήνη Ελένη Ευαγγελία Κατερίνα Κωνσταντίνα Μαρία Παναγιώτα Σοφία
+        Χριστίνα""".split()),
+    ("greek", "m"): frozenset("""
+        Αθανάσιος Αλέξανδρος Ανδρέας Αντώνης Βασίλης Γεώργιος Γιάννης Γιώργος Δημήτρης Δημήτριος Ευάγγελος Ιωάννης Κώστας Κωνσταντίνος Μιχάλης Νίκος
+        Νικόλαος Παναγιώτης Σπύρος Χρήστος""".split()),
 }
