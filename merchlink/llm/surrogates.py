@@ -8,6 +8,7 @@ that occurs in the texts.  Surrogates depend on a secret key.
 from __future__ import annotations
 
 import hashlib
+from functools import reduce
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
@@ -68,11 +69,11 @@ _GIVEN = {g: sorted({n.lower() for names in (GIVEN_NAMES, KNOWN_GIVEN_NAMES) for
 _TITLES = [t for titles in TITLES.values() for t in titles]
 # possessive repeats: others take stack for each word, and overflow it on long texts in title case
 _CAPITALISED = r"\p{Lu}(?:[’']\p{Lu})?+\p{Ll}++(?:-?+\p{Lu}\p{Ll}++)*+"
-_IN_CAPITALS = r"(?:\p{Lu}[’'])?+\p{Lu}{2,}+(?:-\p{Lu}{2,}+)*+"
+_IN_CAPITALS = r"(?:\p{Lu}[’'])?+\p{Lu}{3,}+(?:-\p{Lu}{2,}+)*+"  # two letters are seldom a name
 _WORD = rf"(?:{_CAPITALISED}|{_IN_CAPITALS})(?!\p{{L}})"
 _INITIAL = r"\p{Lu}[.]"
 # titles that are not themselves a capitalised word, initials, and words that do not begin an e-mail address
-_PART = rf"(?:{'|'.join(t.replace('.', '[.]') for t in _TITLES if t[-1] == '.' or t[0].islower())}|{_INITIAL}|{_WORD}(?![\p{{L}}\p{{N}}._%+-]*@))"
+_PART = rf"(?:{'|'.join(t.replace('.', '[.]') for t in _TITLES if t[-1] == '.' or t[0].islower())}|{_INITIAL}|{_WORD}(?![\p{{L}}\p{{N}}._%+-]{{0,64}}+@))"
 _PARTICLE = f"(?:{'|'.join(PARTICLES)})"
 # how access keys of known services begin
 _KEY_START = r"(?:AKIA|ASIA|AIza|eyJ|(?:sk|pk|rk)_(?:live|test)_|sk-(?=[A-Za-z_-]*[0-9])|gh[oprsu]_|github_pat_|glpat-|xox[abeoprs]-)"
@@ -80,7 +81,7 @@ _KEY_START = r"(?:AKIA|ASIA|AIza|eyJ|(?:sk|pk|rk)_(?:live|test)_|sk-(?=[A-Za-z_-
 _COUNTRY_CODE = r"\+(?:1|7|2[07]|3[0-469]|4[013-9]|5[1-8]|6[0-6]|8[1246]|9[0-58]|[2-9][0-9]{2})"
 _HEX = "[0-9A-Fa-f]"
 PATTERNS = {
-    "email": r"[\p{L}\p{N}._%+-]++@(?:[\p{L}\p{N}-]++\.)+\p{L}{2,}",
+    "email": r"(?<![._%+-])[\p{L}\p{N}._%+-]++@(?:[\p{L}\p{N}-]++\.)+\p{L}{2,}",
     "secret": rf"(?:{_HEX}{{32,128}}|{_KEY_START}[0-9A-Za-z_.-]{{15,}}[0-9A-Za-z])(?![0-9A-Za-z])",
     "mac": rf"{_HEX}{{2}}(?:[:-]{_HEX}{{2}}){{5}}(?![0-9A-Za-z]|[:-][0-9A-Fa-f])",
     "ip": rf"(?<![0-9][.])(?:[0-9]{{1,3}}\.){{3}}[0-9]{{1,3}}(?![0-9]|\.[0-9])"
@@ -91,12 +92,15 @@ PATTERNS = {
     r"|0[0-9]{1,4}[ /-][0-9]{5,8}|0[0-9](?:[ .-][0-9]{2}){4})(?![0-9A-Za-z])",
     "ssn": r"(?<!-)[0-9]{3}-[0-9]{2}-[0-9]{4}(?![0-9A-Za-z-])",
 }
-_VALUES = "|".join(f"(?:{p})" for p in PATTERNS.values())
-PATTERNS["han name"] = f"[{HAN_FAMILY}]\\p{{IsHan}}{{0,2}}?(?={'|'.join(HAN_TITLES)})"
+# how all other types begin: most words fail here, at little cost
+_NUMBER_START = rf"(?=[0-9(+]|[A-Z]{{2}}[0-9]|[A-Fa-f]{_HEX}{{0,3}}[:-])"
+_NUMBERS = "|".join(f"(?:{p})" for kind, p in PATTERNS.items() if kind not in ("email", "secret"))
+_VALUES = rf"{PATTERNS['email']}|{PATTERNS['secret']}|{_NUMBER_START}(?:{_NUMBERS})"
 PATTERNS["name"] = rf"{_PART}(?:(?: {_PARTICLE})*+ {_PART})++"  # capitalised words in a row: a name may be among them
 _START = r"(?<![\p{L}\p{N}])"
-ANY = rf"{_START}(?:{_VALUES}|(?:{PATTERNS['name']}))|{PATTERNS['han name']}"
-ANY_WORD = rf"{_START}(?:{_VALUES}|{_WORD})|{PATTERNS['han name']}"
+ANY = rf"{_START}(?:{_VALUES}|{PATTERNS['name']})"
+ANY_WORD = rf"{_START}(?:{_VALUES}|{_WORD})"
+HAN_NAME = rf"[{HAN_FAMILY}]\p{{IsHan}}{{1,2}}?(?={'|'.join(HAN_TITLES)})"
 
 
 def _in_capitals(text: Column) -> Column:
@@ -121,8 +125,7 @@ def _kind(match: Column) -> Column:
     """The first type whose pattern is the whole match."""
     kind = F.when(match.rlike(r"^\p{IsHan}+$"), "han name")  # the title that told it is not part of the match
     for name, pattern in PATTERNS.items():
-        if name != "han name":
-            kind = kind.when(match.rlike(f"^(?:{pattern})$"), name)
+        kind = kind.when(match.rlike(f"^(?:{pattern})$"), name)
     return kind
 
 
@@ -306,6 +309,8 @@ def replace_personal_data(documents: DataFrame, key: str) -> DataFrame:
     ensure_checkpoint_dir(documents.sparkSession)
     columns = [c for c in documents.columns if c != "replaced"]
     matches = F.filter(F.regexp_extract_all("text", F.lit(ANY), F.lit(0)), _may_be_personal)
+    with_han_title = reduce(Column.__or__, [F.contains("text", F.lit(t)) for t in HAN_TITLES])
+    matches = F.when(with_han_title, F.concat(matches, F.regexp_extract_all("text", F.lit(HAN_NAME), F.lit(0)))).otherwise(matches)
     found = _sealed_checkpoint(documents.select(with_keys(), F.explode(matches).alias("match")).distinct(), "match", key)
     spelled = found.select("match").distinct().select("match", F.explode(_pieces(F.col("match"))).alias("piece")).select("match", "piece.*")
     spelled = _sealed_checkpoint(spelled.select(F.to_json(F.struct("*")).alias("spelled")), "spelled", key).select(
@@ -330,10 +335,11 @@ def replace_personal_data(documents: DataFrame, key: str) -> DataFrame:
         F.array_join(F.transform("matches", lambda m, i: F.concat(F.get("between", i), F.coalesce(F.try_element_at("changes", m), m))), ""),
         F.element_at("between", -1),
     )
-    # Chinese names stand again without a title, and no space tells them apart
-    han = F.filter(F.map_keys("changes"), lambda name: name.rlike(r"^\p{IsHan}{2,}$"))
+    # Chinese names are not words between spaces
+    han = F.filter(F.map_keys("changes"), lambda name: name.rlike(r"^\p{IsHan}+$"))
     rewritten = F.when(F.size(han) > 0, F.aggregate(han, rewritten, lambda text, name: F.replace(text, name, F.element_at("changes", name)))).otherwise(rewritten)
-    replaced = F.size(F.filter("matches", lambda m: F.map_contains_key("changes", m)))
+    han_places = F.aggregate(han, F.lit(0), lambda n, name: n + F.size(F.split(F.col("row")["text"], name)) - 1)
+    replaced = F.size(F.filter("matches", lambda m: F.map_contains_key("changes", m))) + han_places
     changed = (
         join_few(documents.select(F.struct(*columns).alias("row"), "text", with_keys()), affected, "doc_key", "left_semi")
         .join(changes, "doc_key")
