@@ -149,13 +149,22 @@ def neighbourhood_pairs(
     )
 
 
-def block_profile(positioned: DataFrame, group_col: str = "pass_no", key_col: str = "block_key", pos_col: str = "pos") -> DataFrame:
+def block_profile(keyed: DataFrame, group_col: str = "pass_no", key_col: str = "block_key") -> DataFrame:
     """Size and first sorted position of every (group, key) block.
 
-    Partial aggregation runs map-side, so a hot key costs one row per task.
+    Records are only counted, not sorted: partial aggregation runs map-side, so a hot key costs
+    one row per task, and positions are running totals of the sizes in key order.
     """
-    return positioned.groupBy(group_col, key_col).agg(
-        F.count(F.lit(1)).alias("n_records"), F.min(pos_col).cast("bigint").alias("first_pos")
+    ensure_checkpoint_dir(keyed.sparkSession)
+    sizes = keyed.groupBy(group_col, key_col).agg(F.count(F.lit(1)).alias("n_records"))
+    laid = sort_by_block(sizes, [key_col], group_col).checkpoint().withColumn("_part", F.spark_partition_id())
+    before = lambda w: F.coalesce(F.sum("n_records").over(w.rowsBetween(Window.unboundedPreceding, -1)), F.lit(0))
+    # One row per (partition, group): bounded by the partition count, so broadcast.
+    totals = laid.groupBy("_part", group_col).agg(F.sum("n_records").alias("n_records"))
+    offsets = totals.select("_part", group_col, before(Window.partitionBy(group_col).orderBy("_part")).alias("_offset"))
+    in_part = before(Window.partitionBy("_part", group_col).orderBy(key_col))
+    return laid.withColumn("_before", in_part).join(F.broadcast(offsets), ["_part", group_col]).select(
+        group_col, key_col, "n_records", (F.col("_offset") + F.col("_before") + 1).alias("first_pos")
     )
 
 

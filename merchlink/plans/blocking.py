@@ -23,6 +23,7 @@ from merchlink.plans.common import (
     unique_merchant_records,
     write_and_read_parquet,
 )
+from merchlink.session import ensure_checkpoint_dir, new_output_dir
 
 ORDER = ["block_key", *RECORD_ID]
 
@@ -92,14 +93,16 @@ def multipass_distinct_pairs(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def block_size_profile(spark: SparkSession, data_dir: str) -> DataFrame:
     """Size and first sorted position of every block per pass."""
-    return block_profile(positioned_records(spark, data_dir, extra=()))
+    return block_profile(keyed_records(spark, data_dir, extra=()))
 
 
 def sort_records_by_block(spark: SparkSession, data_dir: str) -> DataFrame:
     """Records once per pass in (pass, key, file, line) order, written sorted."""
     keyed = keyed_records(spark, data_dir, extra=("rec_id", "name"))
-    laid = sort_by_block(keyed, ORDER).select("pass_no", "block_key", "source_file", "line_no", "rec_id", "name")
-    return write_and_read_parquet(laid, "records_by_block").orderBy("pass_no", *ORDER)
+    ensure_checkpoint_dir(spark)
+    laid = sort_by_block(keyed, ORDER).select("pass_no", "block_key", "source_file", "line_no", "rec_id", "name").checkpoint()
+    laid.write.parquet(new_output_dir(spark, "records_by_block"))
+    return laid  # in order, partition by partition; files read back come in any order
 
 
 def _block_sizes(spark: SparkSession, data_dir: str) -> DataFrame:

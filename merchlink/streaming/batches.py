@@ -60,11 +60,9 @@ def compact(spark: SparkSession, table_dir: str, schema: StructType, settle: Cal
         settled.write.parquet(f"{_batch_dir(table_dir, 'base', through)}/attempt-{uuid.uuid4().hex}")
 
 
-def merge_batch(rows: DataFrame, table_dir: str, settle: Callable[[DataFrame], DataFrame]) -> DataFrame:
-    """Settle ``rows`` together with the table and write the result as its new base: the way of
-    batch jobs, which rewrite the table once a run.  Returns the new table."""
-    spark = rows.sparkSession
-    batches = _committed(spark, f"{table_dir}/base").keys() | _committed(spark, f"{table_dir}/changes").keys()
-    target = f"{_batch_dir(table_dir, 'base', max(batches, default=-1) + 1)}/attempt-{uuid.uuid4().hex}"
-    settle(read_batches(spark, table_dir, rows.schema).unionByName(rows)).write.parquet(target)
-    return spark.read.schema(rows.schema).parquet(target)
+def append_next(rows: DataFrame, table_dir: str) -> None:
+    """Add ``rows`` as a new batch after all others, or write nothing if there are none: the way of batch jobs."""
+    if not rows.isEmpty():
+        spark = rows.sparkSession
+        batches = _committed(spark, f"{table_dir}/base").keys() | _committed(spark, f"{table_dir}/changes").keys()
+        append_batch(rows, max(batches, default=-1) + 1, table_dir)

@@ -1,6 +1,7 @@
 import os
 import tempfile
 from collections import Counter
+from pathlib import Path
 
 import pytest
 from pyspark.errors import StreamingQueryException
@@ -85,7 +86,9 @@ def test_master_merge_is_order_independent_and_idempotent(spark, small_dir):
     assert _bag(merge_into_master(once, recs)) == whole
     master = tempfile.mkdtemp(prefix="master-")
     assert whole == _bag(records.upsert_merchant_master(spark, small_dir, master))
+    written = sorted(Path(master).rglob("*.parquet"))
     assert whole == _bag(records.upsert_merchant_master(spark, small_dir, master))
+    assert written and written == sorted(Path(master).rglob("*.parquet"))  # nothing new, nothing written
 
 
 def _split_input(spark, small_dir, parts=3):
