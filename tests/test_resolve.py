@@ -2,7 +2,7 @@ from pyspark.sql import functions as F
 
 from merchlink.operators.golden import dedup_by_entity, pivot_components
 from merchlink.operators.ids import distinct_ids, fetch_by_ids
-from merchlink.operators.resolve import record_match_fields, tiered_match
+from merchlink.operators.resolve import record_match_fields, tier_per_record, tiered_match
 
 PLACE_COLS = (
     "entity_id long, place_id string, place_name string, place_address string, addr_line1 string, city string, "
@@ -40,6 +40,21 @@ def test_first_accepted_tier_and_gate(spark):
     assert [g for g in got if g[0] == 5] == [(5, 5, 1, "p3", "85% Confidence")]
 
 
+def _one_record_and_place(spark):
+    records = spark.createDataFrame([("Joe Deli", "1 Main St", "Salem", "VT", "01000", "USA")], "name string, addr1 string, city string, state string, zip string, country string")
+    places = spark.createDataFrame([(1, "p1", "Joe Deli", "", "1 Main St", "Salem", "VT", "01000", None, "USA", EST, 5)], PLACE_COLS)
+    return record_match_fields(records), places
+
+
+def test_match_sends_only_partition_offsets_to_every_task(spark):
+    plan = tiered_match(*_one_record_and_place(spark))._jdf.queryExecution().executedPlan().toString()
+    assert all("_part" in line for line in plan.splitlines() if "BroadcastHashJoin" in line)
+
+
+def test_choosing_tiers_sends_no_table_to_every_task(spark):
+    assert "BroadcastHashJoin" not in tier_per_record(*_one_record_and_place(spark))._jdf.queryExecution().executedPlan().toString()
+
+
 def test_dedup_keeps_unresolved_rows(spark):
     rows = [(1, 1, "a", "95% Confidence"), (2, 1, "b", "90% Confidence"), (None, None, "c", "x"), (None, None, "c", "x")]
     df = spark.createDataFrame(rows, "rank int, entity_id long, surr_key string, confidence string").withColumn("place_id", F.lit("p"))
