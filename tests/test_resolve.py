@@ -55,6 +55,14 @@ def test_choosing_tiers_sends_no_table_to_every_task(spark):
     assert "BroadcastHashJoin" not in tier_per_record(*_one_record_and_place(spark))._jdf.queryExecution().executedPlan().toString()
 
 
+def test_unresolved_records_have_no_tier(spark):
+    records, places = _one_record_and_place(spark)
+    others = records.withColumns({"m_name": F.lit("JIM DELI"), "m_orig_name": F.lit("JIM DELI")})
+    unnamed = records.withColumns({"m_name": F.lit(""), "m_orig_name": F.lit("")})
+    got = tier_per_record(records.union(others).union(others).union(unnamed), places)
+    assert sorted((r.m_name, r.tier, r.n_candidates) for r in got.collect()) == [("", None, 0), ("JIM DELI", None, 0), ("JIM DELI", None, 0), ("JOE DELI", 1, 1)]
+
+
 def test_dedup_keeps_unresolved_rows(spark):
     rows = [(1, 1, "a", "95% Confidence"), (2, 1, "b", "90% Confidence"), (None, None, "c", "x"), (None, None, "c", "x")]
     df = spark.createDataFrame(rows, "rank int, entity_id long, surr_key string, confidence string").withColumn("place_id", F.lit("p"))
