@@ -6,8 +6,7 @@ they are listed in.  Listed from rare to frequent, those prefixes seldom meet by
 
 A shingle is held as a number whose natural order is that common order: its upper bits rank
 one of 2**BITS buckets of shingles by frequency, the others tell apart the shingles of a bucket.
-Frequencies are estimated on a fixed share of the documents: any common order gives the same
-result, so the estimate only decides how often prefixes meet by chance.
+Frequencies are counted over all documents, in a pass of its own: written shingles would take more room than the texts.
 """
 
 from __future__ import annotations
@@ -19,7 +18,6 @@ from merchlink.llm.joins import join_few, with_keys
 from merchlink.plans.common import write_and_read_parquet
 
 BITS = 14
-ORDER_SHARE = 1 / 16  # of the documents, for the order of shingles
 OFTEN = 1000  # a set of shingles that more than one in so many lines has is joined without moving its lines
 BETWEEN_WORDS = r"[\x00-\x2F\x3A-\x60\x7B-\x7F]+"
 IN_WORDS = r"[^\x00-\x2F\x3A-\x40\x5B-\x60\x7B-\x7F]"
@@ -50,10 +48,9 @@ def _bucket(shingle: Column) -> Column:
     return shingle.bitwiseAND((1 << BITS) - 1).cast("int")
 
 
-def _bucket_ranks(documents: DataFrame, shingle_words: int) -> Column:
-    """The place of each bucket among all when ordered by how many shingles it has, as upper bits: 2**BITS numbers."""
-    some = documents.select("text").sample(fraction=ORDER_SHARE, seed=1)
-    shingles = _with_shingles(_lines(some), shingle_words).select(F.explode_outer("shingles").alias("shingle"))
+def _bucket_ranks(shingled: DataFrame) -> Column:
+    """The place of each bucket among all when ordered by how many ``shingles`` it has, as upper bits: 2**BITS numbers."""
+    shingles = shingled.select(F.explode_outer("shingles").alias("shingle"))
     counted = {r.bucket: r.n for r in shingles.groupBy(_bucket(F.col("shingle")).alias("bucket")).agg(F.count("*").alias("n")).collect()}
     ranks = [0] * (1 << BITS)
     for rank, bucket in enumerate(sorted(range(1 << BITS), key=lambda b: (counted.get(b, 0), b))):
@@ -61,10 +58,9 @@ def _bucket_ranks(documents: DataFrame, shingle_words: int) -> Column:
     return F.split(F.lit(",".join(map(str, ranks))), ",").cast("array<bigint>")
 
 
-def _with_sets(lines: DataFrame, ranks: Column, shingle_words: int) -> DataFrame:
-    """Replace ``line`` by its distinct ``shingles`` from rare to frequent, and ``line_set``, which identifies them."""
+def _with_sets(lines: DataFrame, ranks: Column) -> DataFrame:
+    """Make ``shingles`` distinct and order them from rare to frequent; ``line_set`` identifies them."""
     ordered = lambda s: F.get(ranks, _bucket(s)).bitwiseOR(F.shiftrightunsigned(s, BITS + 1))
-    lines = _with_shingles(lines, shingle_words)
     lines = lines.withColumn("shingles", F.array_distinct(F.sort_array(F.transform("shingles", ordered))))
     return lines.withColumn("line_set", F.xxhash64("shingles"))
 
@@ -76,7 +72,7 @@ def _similar(pairs: DataFrame, documents: DataFrame, ranks: Column, threshold: f
     wanted = write_and_read_parquet(wanted, "wanted-lines")
     texts = join_few(documents.select("doc_key", "text"), wanted, "doc_key", values=F.size("wanted"))
     lines = _lines(texts).where(F.array_contains("wanted", F.col("line_no"))).select("line")
-    sets = _with_sets(lines, ranks, shingle_words).groupBy("line_set").agg(F.first("shingles").alias("shingles"))
+    sets = _with_sets(_with_shingles(lines, shingle_words), ranks).groupBy("line_set").agg(F.first("shingles").alias("shingles"))
     sets = write_and_read_parquet(sets, "line-shingles")
     both = (
         pairs.select(F.col("later.line_set").alias("line_set"), F.col("earlier.line_set").alias("other"))
@@ -101,10 +97,11 @@ def repeated_lines(documents: DataFrame, threshold: float = 0.8, shingle_words:
     and only lines that don't match it meet all other earlier ones.
     """
     documents = documents.select("doc_id", with_keys(), "text")
-    ranks = _bucket_ranks(documents, shingle_words)
+    shingled = _with_shingles(_lines(documents), shingle_words)
+    ranks = _bucket_ranks(shingled)
     n = F.size("shingles")
     prefix = F.slice("shingles", 1, (n - F.ceil(threshold * n - 1e-9) + 1).cast("int"))
-    lines = _with_sets(_lines(documents), ranks, shingle_words)
+    lines = _with_sets(shingled, ranks)
     lines = write_and_read_parquet(lines.select("doc_id", "doc_key", "line_no", "line_set", n.alias("n"), prefix.alias("prefix")), "line-prefixes")
 
     met = lines.select("line_set", F.explode("prefix").alias("shingle")).groupBy("shingle")

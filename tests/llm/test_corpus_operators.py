@@ -34,6 +34,13 @@ def odd(spark):
     return spark.createDataFrame([(i, t, None, None, "x") for i, t in rows], DOCS).coalesce(2)
 
 
+def test_shingles_are_ordered_by_their_counts_in_all_documents(spark):
+    hashes = [5, 5, 5, 9, 9, 7]
+    ranks = lines._bucket_ranks(spark.createDataFrame([([h],) for h in hashes], "shingles array<long>"))
+    order = spark.range(1).select(ranks.alias("r")).first().r
+    assert sorted(range(len(order)), key=order.__getitem__)[-3:] == [7, 9, 5]
+
+
 def test_repeated_lines_equal_a_plain_search(spark):
     base = _texts(1, 6, 30)
     changed = [b.rsplit(" ", 1)[0] + " other" for b in base]
