@@ -2,7 +2,7 @@ from pyspark.sql import functions as F
 
 from merchlink.operators.golden import dedup_by_entity, pivot_components
 from merchlink.operators.ids import distinct_ids, fetch_by_ids
-from merchlink.operators.resolve import record_match_fields, tier_per_record, tiered_match
+from merchlink.operators.resolve import golden_hit_keys, record_match_fields, tier_per_record, tiered_match
 
 PLACE_COLS = (
     "entity_id long, place_id string, place_name string, place_address string, addr_line1 string, city string, "
@@ -55,6 +55,13 @@ def test_choosing_tiers_sends_no_table_to_every_task(spark):
     assert "BroadcastHashJoin" not in tier_per_record(*_one_record_and_place(spark))._jdf.queryExecution().executedPlan().toString()
 
 
+def test_golden_keys_are_not_sent_to_every_task(spark):
+    records, _ = _one_record_and_place(spark)
+    golden = spark.createDataFrame([(1, "Joe Deli", "", "1 Main St", "Salem", "VT", "01000")], "entity_id long, bus_name string, place_name string, addr_line1 string, city string, state string, zip5 string")
+    found = records.join(golden_hit_keys(golden), ["m_street", "m_city", "m_state", "m_zip5", "m_name"])
+    assert found.count() == 1 and "Broadcast" not in found._jdf.queryExecution().executedPlan().toString()
+
+
 def test_unresolved_records_have_no_tier(spark):
     records, places = _one_record_and_place(spark)
     others = records.withColumns({"m_name": F.lit("JIM DELI"), "m_orig_name": F.lit("JIM DELI")})
