@@ -1,8 +1,10 @@
+import json
+
 from pyspark.sql import functions as F
 
 from merchlink.operators.golden import dedup_by_entity, pivot_components
 from merchlink.operators.ids import distinct_ids, fetch_by_ids
-from merchlink.operators.resolve import golden_hit_keys, record_match_fields, tier_per_record, tiered_match
+from merchlink.operators.resolve import golden_hit_keys, record_match_fields, tier_per_record, tiered_match, tiered_match_stored
 
 PLACE_COLS = (
     "entity_id long, place_id string, place_name string, place_address string, addr_line1 string, city string, "
@@ -62,6 +64,16 @@ def test_golden_keys_are_not_sent_to_every_task(spark):
     assert found.count() == 1 and "Broadcast" not in found._jdf.queryExecution().executedPlan().toString()
 
 
+def test_stored_searches_meet_records_by_digest(spark):
+    records, _ = _one_record_and_place(spark)
+    answer = json.dumps({"results": [{"id": str(i), "place_id": f"p{i}", "name": "Joe", "types": EST} for i in (1, 2)], "status": "OK"})
+    answers = spark.createDataFrame([("JOE+DELI+VT+USA", None, answer), ("JOE+DELI", None, answer)], "search_key string, fetched_at timestamp, response_json string")
+    got = tiered_match_stored(records, answers)
+    assert sorted((r.tier, r.rank, r.place_id) for r in got.collect()) == [(6, 1, "p1"), (6, 2, "p2")]
+    plan = got._jdf.queryExecution().executedPlan().toString()
+    assert "BroadcastHashJoin" not in plan and "SortMergeJoin [search_key" not in plan
+
+
 def test_unresolved_records_have_no_tier(spark):
     records, places = _one_record_and_place(spark)
     others = records.withColumns({"m_name": F.lit("JIM DELI"), "m_orig_name": F.lit("JIM DELI")})
