@@ -8,7 +8,17 @@ from pyspark.sql import functions as F
 from merchlink.functions.parsing import parse_details_json
 from merchlink.functions.text import zip5_of
 from merchlink.operators.postal import REQUEST_KEY, postal_requests, request_key
-from merchlink.operators.resolve import current_search_answers, golden_hit_keys, record_match_fields, search_keys
+from merchlink.operators.resolve import (
+    KEY,
+    PROFILE,
+    current_search_answers,
+    digest,
+    golden_hit_keys,
+    record_match_fields,
+    search_digests,
+    search_keys,
+    with_profile,
+)
 from merchlink.plans.common import merchant_records
 from merchlink.sources.tables import read_table
 
@@ -23,14 +33,18 @@ def unanswered_postal_checks(records: DataFrame, responses: DataFrame) -> DataFr
 def unanswered_place_searches(records: DataFrame, golden: DataFrame, results: DataFrame) -> DataFrame:
     """The next search of every record that neither the golden copy nor a stored answer resolves.
 
-    A record goes through its tiers in order and waits at the first one without a readable answer."""
+    A record goes through its tiers in order and waits at the first one without a readable answer.
+    Searches and answers meet by digest; only the searches that are still to be sent are written out."""
     fields = record_match_fields(records.select("name", "addr1", "city", "state", "zip", "country"))
     profiles = fields.where("m_name <> ''").groupBy(*[c for c in fields.columns if c.startswith("m_")]).agg(F.count("*").alias("n_rows"))
-    open_ = profiles.join(golden_hit_keys(golden), ["m_street", "m_city", "m_state", "m_zip5", "m_name"], "left_anti")
-    answers = current_search_answers(results).select("search_key", F.coalesce("accepted", F.lit(False)).alias("accepted"))
-    tried = search_keys(open_).join(answers, "search_key", "left").where("accepted is null or accepted")
-    stops = tried.groupBy(*profiles.columns).agg(F.min(F.struct("tier", "search_key", "accepted")).alias("stop"))
-    return stops.where("stop.accepted is null").groupBy(F.col("stop.search_key").alias("request")).agg(F.sum("n_rows").alias("n_rows"))
+    open_ = with_profile(profiles.join(golden_hit_keys(golden), ["m_street", "m_city", "m_state", "m_zip5", "m_name"], "left_anti"))
+    answers = current_search_answers(results).select(*digest([F.col("search_key")], KEY), F.coalesce("accepted", F.lit(False)).alias("accepted"))
+    tried = search_digests(open_).join(answers.hint("merge"), [*KEY], "left").where("accepted is null or accepted")
+    # The lowest bit tells whether the tier was accepted, so one smallest number settles both.
+    stops = tried.groupBy(*PROFILE).agg(F.min(F.col("tier") * 2 + F.when(F.col("accepted"), 1).otherwise(0)).alias("_stop"))
+    waiting = stops.where(F.col("_stop") % 2 == 0).select(*PROFILE, F.shiftright("_stop", 1).alias("stop"))
+    searches = search_keys(open_.join(waiting.hint("merge"), [*PROFILE])).where("tier = stop")
+    return searches.groupBy(F.col("search_key").alias("request")).agg(F.sum("n_rows").alias("n_rows"))
 
 
 def unanswered_place_details(golden: DataFrame, details: DataFrame) -> DataFrame:
