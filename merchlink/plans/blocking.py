@@ -13,6 +13,7 @@ from merchlink.operators.blocking import (
     global_positions,
     neighbourhood_pairs,
     sort_by_block,
+    tasks_for,
     unordered_pairs,
 )
 from merchlink.plans.common import (
@@ -43,10 +44,16 @@ def positioned_records(spark: SparkSession, data_dir: str, passes=DEFAULT_PASSES
     return global_positions(keyed_records(spark, data_dir, passes, extra), ORDER)
 
 
-def candidate_pairs(spark: SparkSession, data_dir: str, passes=DEFAULT_PASSES, extra=("rec_id",)) -> DataFrame:
-    """All passes' sorted-neighbourhood pairs, concatenated (a pair found twice appears twice)."""
+def pair_tasks(spark: SparkSession, data_dir: str, passes=DEFAULT_PASSES) -> int:
+    """How many tasks should share the passes' candidate pairs: each record meets ``window - 1`` others in each pass."""
+    return tasks_for(spark, merchant_records(spark, data_dir).count() * sum(p.window - 1 for p in passes))
+
+
+def candidate_pairs(spark: SparkSession, data_dir: str, passes=DEFAULT_PASSES, extra=("rec_id",), keys: bool = False) -> DataFrame:
+    """All passes' sorted-neighbourhood pairs, concatenated (a pair found twice appears twice); with ``keys`` also their blocking keys."""
     pos = positioned_records(spark, data_dir, passes, extra)
-    return neighbourhood_pairs(pos, {p.pass_no: p.window for p in passes}, carry=[*RECORD_ID, *extra, "block_key"])
+    carry = [*RECORD_ID, *extra, *(["block_key"] if keys else [])]
+    return neighbourhood_pairs(pos, {p.pass_no: p.window for p in passes}, carry, num_tasks=pair_tasks(spark, data_dir, passes))
 
 
 def blocking_keys_per_pass(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -61,7 +68,7 @@ def global_block_positions(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def sorted_neighbourhood_pairs(spark: SparkSession, data_dir: str) -> DataFrame:
     """One pass (name 6 + city 3, window 4): each record with its 3 predecessors."""
-    pairs = candidate_pairs(spark, data_dir, passes=(NAME_CITY_PASS,), extra=())
+    pairs = candidate_pairs(spark, data_dir, passes=(NAME_CITY_PASS,), extra=(), keys=True)
     return pairs.select(
         "left_source_file",
         "left_line_no",
@@ -88,7 +95,7 @@ def index_candidate_pairs(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def multipass_distinct_pairs(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each unordered pair of the default passes once, with how many passes found it."""
-    return unordered_pairs(candidate_pairs(spark, data_dir, extra=()), list(RECORD_ID))
+    return unordered_pairs(candidate_pairs(spark, data_dir, extra=()), list(RECORD_ID), num_tasks=pair_tasks(spark, data_dir))
 
 
 def block_size_profile(spark: SparkSession, data_dir: str) -> DataFrame:

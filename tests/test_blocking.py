@@ -3,7 +3,7 @@ import os
 from pyspark.sql import functions as F
 
 from merchlink.functions.keys import blocking_key
-from merchlink.operators.blocking import BlockingPass, blocking_keys, global_positions, neighbourhood_pairs, unordered_pairs
+from merchlink.operators.blocking import ROWS_PER_TASK, BlockingPass, blocking_keys, global_positions, neighbourhood_pairs, tasks_for, unordered_pairs
 from merchlink.plans import blocking as jobs
 
 
@@ -41,6 +41,14 @@ def test_unordered_pairs_counts_passes(spark):
     assert got == [("f", 1, "f", 2, 2), ("f", 1, "f", 3, 1)]
 
 
+def test_unordered_pairs_are_moved_once_over_as_many_tasks_as_they_need(spark):
+    df = spark.createDataFrame([(1, "f", 1, "f", 2)], "pass_no int, left_source_file string, left_line_no long, right_source_file string, right_line_no long")
+    tasks = tasks_for(spark, 100 * ROWS_PER_TASK)
+    assert tasks == 100 and tasks_for(spark, 1) == int(spark.conf.get("spark.sql.shuffle.partitions"))
+    plan = unordered_pairs(df, ["source_file", "line_no"], num_tasks=tasks)._jdf.queryExecution().executedPlan().toString()
+    assert plan.count("Exchange hashpartitioning") == 1 and ", 100), REPARTITION_BY_NUM" in plan
+
+
 def test_positions_are_a_permutation(spark, small_dir):
     pos = jobs.global_block_positions(spark, small_dir)
     stats = pos.groupBy("pass_no").agg(F.count("*").alias("n"), F.min("pos").alias("lo"), F.max("pos").alias("hi"), F.countDistinct("pos").alias("d")).collect()
