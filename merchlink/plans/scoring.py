@@ -7,7 +7,7 @@ from pyspark.sql import functions as F
 
 from merchlink.functions import similarity as sim
 from merchlink.functions.text import key_field, zip5_of
-from merchlink.operators.blocking import blocking_keys, global_positions, neighbourhood_pairs, unordered_pairs
+from merchlink.operators.blocking import blocking_keys, global_positions, neighbourhood_pairs, smaller_first, unordered_pairs
 from merchlink.operators.matching import match_probabilities, outcome
 from merchlink.operators.pair_pruning import prune_pairs, shared_weight, with_telling_words
 from merchlink.operators.scoring import Comparison, compare_pairs, score_by_names
@@ -111,12 +111,12 @@ def likely_duplicate_pairs(spark: SparkSession, data_dir: str, max_name_dist: fl
     a boolean column out)."""
     payload = ("rec_id", "name", "addr1")
     pairs = candidate_pairs(spark, data_dir, extra=payload)
-    uniq = unordered_pairs(pairs, [*RECORD_ID, *payload])
+    found = smaller_first(pairs, [*RECORD_ID, *payload])  # compared where they are found, so that only close pairs are moved
     a_name, b_name = key_field("a_name"), key_field("b_name")
     a_st, b_st = key_field("a_addr1"), key_field("b_addr1")
     dist = sim.levenshtein_ratio(a_name, b_name)
     return (
-        uniq.select(
+        found.select(
             "a_source_file",
             "a_line_no",
             "b_source_file",
@@ -128,6 +128,7 @@ def likely_duplicate_pairs(spark: SparkSession, data_dir: str, max_name_dist: fl
         )
         .where((F.col("name_dist") <= max_name_dist) & F.col("_same_street"))
         .drop("_same_street")
+        .distinct()
     )
 
 
