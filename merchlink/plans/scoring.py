@@ -7,12 +7,12 @@ from pyspark.sql import functions as F
 
 from merchlink.functions import similarity as sim
 from merchlink.functions.text import key_field, zip5_of
-from merchlink.operators.blocking import blocking_keys, global_positions, neighbourhood_pairs, smaller_first, unordered_pairs
+from merchlink.operators.blocking import blocking_keys, count_groups, global_positions, neighbourhood_pairs, smaller_first
 from merchlink.operators.matching import match_probabilities, outcome
 from merchlink.operators.pair_pruning import prune_pairs, shared_weight, with_telling_words
 from merchlink.operators.scoring import Comparison, compare_pairs, score_by_names
 from merchlink.operators.text_search import words
-from merchlink.plans.blocking import ORDER, candidate_pairs
+from merchlink.plans.blocking import ORDER, candidate_pairs, pair_tasks
 from merchlink.plans.common import DEFAULT_PASSES, NAME_CITY_PASS, RECORD_ID, unique_merchant_records, write_and_read_parquet
 from merchlink.session import ensure_checkpoint_dir
 
@@ -141,10 +141,13 @@ def estimate_match_probabilities(spark: SparkSession, data_dir: str) -> DataFram
 
     The weight of each field's agreement is learned from all pairs, so no threshold has to be set by hand."""
     ensure_checkpoint_dir(spark)
-    pairs = unordered_pairs(candidate_pairs(spark, data_dir, extra=MATCH_FIELDS), [*RECORD_ID, *MATCH_FIELDS])
+    pairs = smaller_first(candidate_pairs(spark, data_dir, extra=MATCH_FIELDS), [*RECORD_ID, *MATCH_FIELDS])
     value = lambda side, c: key_field(zip5_of(f"{side}_{c}") if c == "zip" else f"{side}_{c}")
     outcomes = {f"{c}_outcome": outcome(value("a", c), value("b", c)) for c in MATCH_FIELDS}
-    return match_probabilities(pairs, outcomes).select(*PAIR_IDS, *outcomes, "match_probability")
+    # compared where they are found: outcomes are far shorter than the fields
+    compared = pairs.select("pass_no", *PAIR_IDS, *[o.alias(name) for name, o in outcomes.items()])
+    once = count_groups(compared, num_tasks=pair_tasks(spark, data_dir)).drop("n_passes")
+    return match_probabilities(once, {name: F.col(name) for name in outcomes}).select(*PAIR_IDS, *outcomes, "match_probability")
 
 
 def prune_candidate_pairs(spark: SparkSession, data_dir: str) -> DataFrame:
