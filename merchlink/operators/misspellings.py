@@ -52,9 +52,9 @@ def misspelled_entries(names: DataFrame, entries: DataFrame, max_share: float =
     known = entries.select(split("entry").alias("words")).where(F.size("words") > 0)
     known = known.select(F.array_join("words", " ").alias("entry"), F.size("words").alias("n_words")).distinct()
     known = known.withColumn("most", F.least(F.floor(F.length("entry") * max_share), F.lit(MAX_EDITS)).cast("int")).where("most > 0")
-    sizes = known.agg(F.sort_array(F.collect_set("n_words")).alias("sizes"), F.max(F.length("entry")).alias("longest"))  # one row
-    runs = names.crossJoin(F.broadcast(sizes)).select("name", "longest", F.explode(word_runs(split("name"), F.col("sizes"))).alias("run"))
-    runs = runs.where(F.length("run") <= F.col("longest") + MAX_EDITS).select("name", "run")
+    numbers = known.agg(F.sort_array(F.collect_set("n_words")).alias("sizes"), F.coalesce(F.max(F.length("entry")), F.lit(0)).alias("longest")).first()
+    sizes = F.array(*map(F.lit, numbers.sizes)).cast("array<int>")
+    runs = names.select("name", F.explode(word_runs(split("name"), sizes)).alias("run")).where(F.length("run") <= numbers.longest + MAX_EDITS)
     forms = lambda texts, c: texts.withColumn("form", F.explode(deletion_forms(F.col(c))))
     each = forms(runs.select("run").distinct(), "run")
     pairs = each.join(forms(known, "entry"), "form").select("run", "entry", "n_words", "most").distinct()
