@@ -1,10 +1,12 @@
 import os
 import tempfile
+import time
 from collections import Counter
 
 from merchlink.operators.golden import dedup_by_entity
 from merchlink.operators.resolve import record_match_fields, tiered_match, tiered_match_compact
 from merchlink.plans import directory
+from merchlink.plans.common import write_and_read_parquet
 
 
 def _bag(df):
@@ -75,3 +77,15 @@ def test_lookup_matches_either_name_and_lists_shared_rows_once(spark):
     hits, rest = directory.lookup_golden(_standard(spark), golden)
     assert sorted((r.surr_key, r.entity_id) for r in hits.collect()) == [("f_2", 10), ("f_2", 11), ("f_4", 12)]
     assert sorted(r.surr_key for r in rest.collect()) == ["f_1", "f_3", "f_5", "f_5"]
+
+
+def test_written_steps_leave_no_shuffle_files(spark):
+    local = spark._jvm.org.apache.spark.SparkEnv.get().blockManager().diskBlockManager()
+    files = lambda: {f.getName() for f in spark._jvm.scala.jdk.javaapi.CollectionConverters.asJava(local.getAllFiles()) if f.getName().startswith("shuffle_")}
+    before = files()
+    counted = write_and_read_parquet(spark.range(1000).selectExpr("id % 7 AS x").groupBy("x").count(), "counted")
+    until = time.time() + 20  # files go shortly after the write
+    while files() - before and time.time() < until:
+        time.sleep(0.1)
+    assert not files() - before
+    assert counted.count() == 7
