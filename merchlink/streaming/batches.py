@@ -51,6 +51,12 @@ def read_batches(spark: SparkSession, table_dir: str, schema: StructType) -> Dat
     return spark.read.schema(schema).parquet(*paths) if paths else spark.createDataFrame([], schema)
 
 
+def read_batch_before(spark: SparkSession, batch_id: int, table_dir: str, schema: StructType) -> DataFrame:
+    """The rows of the last batch before ``batch_id``, none if it is the first."""
+    earlier = {batch: path for batch, path in _committed(spark, f"{table_dir}/changes").items() if batch < batch_id}
+    return spark.read.schema(schema).parquet(earlier[max(earlier)]) if earlier else spark.createDataFrame([], schema)
+
+
 def compact(spark: SparkSession, table_dir: str, schema: StructType, settle: Callable[[DataFrame], DataFrame]) -> None:
     """Write the settled rows of all batches so far as the new base.  Run it between
     streams, as often as reading many batches costs more than writing the table."""

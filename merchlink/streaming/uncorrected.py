@@ -1,80 +1,59 @@
 """A watch on the delivery stream for records that stay broken.
 
-Each record's spell of failing deliveries is kept as keyed state with a timer for the day it must
-be corrected by.  A clean delivery in time ends the spell and the timer; otherwise the timer reports
-the record as soon as the stream has passed that day, without waiting for another delivery.
+Each micro-batch continues the spells of failing deliveries that the batches before it left open.  One
+grouping and one pass in time order settle all records of the batch together: a clean delivery in
+time ends a spell, and every spell whose day the stream has passed is reported, whether or not
+its record was delivered again.
 """
 
 from __future__ import annotations
 
-from collections.abc import Iterator
-
-from pyspark.sql import DataFrame, Row, SparkSession
+from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
-from pyspark.sql.streaming import StatefulProcessor, StatefulProcessorHandle
 from pyspark.sql.types import StructType
 
 from merchlink.operators.quality import PASS_MESSAGE
-from merchlink.streaming.batches import append_batch, read_batches
+from merchlink.streaming.batches import append_batch, read_batch_before, read_batches
 from merchlink.streaming.ingest import file_stream, label_batch, run_until_caught_up
 
-HOUR = 3_600_000_000  # microseconds
-REPORT = "rec_id long, since long, due long, source_file string, line_no long, comments string"
-SPELL = "since long, due long, source_file string, line_no long, comments string, open boolean, reported boolean, clean_at long"
-ROCKSDB = "org.apache.spark.sql.execution.streaming.state.RocksDBStateStoreProvider"
-
-
-class BrokenSpells(StatefulProcessor):
-    """State of one record: its spell of failing deliveries, if any, and the time of its last clean one."""
-
-    def __init__(self, wait_hours: int) -> None:
-        self.wait = wait_hours * HOUR
-
-    def init(self, handle: StatefulProcessorHandle) -> None:
-        self.handle = handle
-        self.spell = handle.getValueState("spell", SPELL)
-
-    def handleInputRows(self, key: tuple, rows: Iterator[Row], timerValues: object) -> Iterator[Row]:
-        stored = self.spell.get() if self.spell.exists() else None
-        before = tuple(stored) if stored is not None else (0, 0, "", 0, "", False, False, -1)
-        since, due, source_file, line_no, comments, is_open, reported, clean_at = before
-        timer = due if is_open and not reported else None
-        # clean deliveries come first among those of one time
-        for at, failing, *delivery in sorted((r.at, r.failing, r.source_file, r.line_no, r.comments) for r in rows):
-            if is_open and not reported and at > due:
-                reported = True
-                yield _report(key, since, due, source_file, line_no, comments)
-            if not failing:
-                is_open, clean_at = False, at
-            elif not is_open and at != clean_at:
-                since, due, is_open, reported = at, at + self.wait, True, False
-                source_file, line_no, comments = delivery
-        after = (since, due, source_file, line_no, comments, is_open, reported, clean_at)
-        wanted = due if is_open and not reported else None
-        if wanted != timer:
-            if timer is not None:
-                self.handle.deleteTimer(_timer(timer))
-            if wanted is not None:
-                self.handle.registerTimer(_timer(wanted))
-        if after != before:
-            self.spell.update(after)
-
-    def handleExpiredTimer(self, key: tuple, timerValues: object, expiredTimerInfo: object) -> Iterator[Row]:
-        since, due, source_file, line_no, comments, is_open, reported, clean_at = tuple(self.spell.get())
-        if is_open and not reported:
-            self.spell.update((since, due, source_file, line_no, comments, True, True, clean_at))
-            yield _report(key, since, due, source_file, line_no, comments)
-
-    def close(self) -> None:
-        pass
-
-
-def _timer(due: int) -> int:
-    return -(-due // 1000)  # milliseconds
-
-
-def _report(key: tuple, since: int, due: int, source_file: str, line_no: int, comments: str) -> Row:
-    return Row(rec_id=key[0], since=since, due=due, source_file=source_file, line_no=line_no, comments=comments)
+# What a batch leaves behind: spells that are open or reported by it, clean deliveries at the latest
+# time, as failing ones of the same time may follow, and a row with only the latest time itself.
+DELIVERY = ("source_file", "line_no", "comments")
+SPELLS = (
+    "rec_id long, at timestamp, clean boolean, source_file string, line_no long, comments string,"
+    " reported boolean, report boolean, open boolean, latest timestamp"
+)
+
+
+def settle_spells(deliveries: DataFrame, before: DataFrame, wait_hours: int) -> DataFrame:
+    """What a batch of labelled ``deliveries`` leaves behind, given the same of the batch before it."""
+    wait = F.expr(f"INTERVAL {int(wait_hours)} HOURS")
+    seen = [deliveries.agg(F.max("loaded_at")).first()[0], before.agg(F.max("latest")).first()[0]]
+    latest = max((t for t in seen if t is not None), default=None)
+    now = F.lit(latest).cast("timestamp")
+    events = deliveries.select(
+        "rec_id", F.col("loaded_at").alias("at"), (F.col("comments") == PASS_MESSAGE).alias("clean"), *DELIVERY, F.lit(False).alias("reported")
+    ).unionByName(before.where("open").select("rec_id", "at", "clean", *DELIVERY, "reported"))
+    # of one time only the clean deliveries count
+    times = events.groupBy("rec_id", "at").agg(
+        F.bool_or("clean").alias("clean"), F.min(F.struct(*DELIVERY)).alias("first"), F.bool_or("reported").alias("reported")
+    )
+    in_time = Window.partitionBy("rec_id").orderBy("at")
+    placed = times.withColumns({
+        "_starts": ~F.col("clean") & F.coalesce(F.lag("clean").over(in_time), F.lit(True)),
+        "_corrected": F.min(F.when(F.col("clean"), F.col("at"))).over(in_time.rowsBetween(Window.currentRow, Window.unboundedFollowing)),
+    })
+    due = F.col("at") + wait
+    late = (due < now) & F.coalesce(F.col("_corrected") > due, F.lit(True))
+    settled = placed.where(F.col("_starts") | (F.col("clean") & (F.col("at") == now))).select(
+        "rec_id", "at", "clean", "first.*",
+        (~F.col("clean") & (F.col("reported") | late)).alias("reported"),
+        (~F.col("clean") & ~F.col("reported") & late).alias("report"),
+        (F.col("clean") | F.col("_corrected").isNull()).alias("open"),
+        F.lit(None).cast("timestamp").alias("latest"),
+    )
+    time_only = deliveries.sparkSession.createDataFrame([(None,) * 9 + (latest,)], SPELLS)
+    return settled.where("open or report").unionByName(time_only)
 
 
 def stream_uncorrected_records(spark: SparkSession, sources: list[str], schema: StructType, state_dir: str, wait_hours: int = 720,
@@ -84,23 +63,19 @@ def stream_uncorrected_records(spark: SparkSession, sources: list[str], schema:
     The tables together are one stream of deliveries: files that arrive later hold later
     ``loaded_at``, in any order within the files of one micro-batch.  A spell is reported once, when a
     delivery of any record has been loaded after its ``due_at``.  ``state_dir`` holds the stream's
-    progress and reports: call again to continue."""
+    progress, open spells and reports: call again to continue."""
     streams = [file_stream(spark, s, schema, max_files_per_trigger) for s in sources]
     stream = streams[0]
     for other in streams[1:]:
         stream = stream.unionByName(other)
-    labelled = label_batch(stream).select(
-        "rec_id", "loaded_at", F.unix_micros("loaded_at").alias("at"), (F.col("comments") != PASS_MESSAGE).alias("failing"), "source_file", "line_no", "comments"
+    spells = f"{state_dir}/spells"
+    kept = spark.createDataFrame([], SPELLS).schema
+
+    def write(batch: DataFrame, batch_id: int) -> None:
+        before = read_batch_before(batch.sparkSession, batch_id, spells, kept)
+        append_batch(settle_spells(label_batch(batch), before, wait_hours), batch_id, spells)
+
+    run_until_caught_up(stream, write, f"{state_dir}/spells_progress")
+    return read_batches(spark, spells, kept).where("report").select(
+        "rec_id", F.col("at").alias("broken_since"), (F.col("at") + F.expr(f"INTERVAL {int(wait_hours)} HOURS")).alias("due_at"), *DELIVERY
     )
-    # one millisecond less than the latest delivery: others of the same time may follow, and a timer waits for a later one
-    timed = labelled.withWatermark("loaded_at", "1 millisecond")
-    reports = timed.groupBy("rec_id").transformWithState(BrokenSpells(wait_hours), REPORT, "Append", "EventTime")
-    conf, before = "spark.sql.streaming.stateStore.providerClass", spark.conf.get("spark.sql.streaming.stateStore.providerClass")
-    spark.conf.set(conf, ROCKSDB)  # the only store with timers; a query keeps the one it started with
-    try:
-        run_until_caught_up(reports, lambda batch, number: append_batch(batch, number, f"{state_dir}/reports"), f"{state_dir}/progress")
-    finally:
-        spark.conf.set(conf, before)
-    found = read_batches(spark, f"{state_dir}/reports", reports.schema)
-    time = lambda c, name: F.timestamp_micros(c).alias(name)
-    return found.select("rec_id", time("since", "broken_since"), time("due", "due_at"), "source_file", "line_no", "comments")

@@ -3,6 +3,7 @@
 from datetime import datetime, timedelta
 
 from merchlink.session import new_output_dir
+from merchlink.streaming import uncorrected
 from merchlink.streaming.uncorrected import stream_uncorrected_records
 
 SCHEMA = "source_file string, line_no long, rec_id long, name string, addr1 string, addr2 string, city string, state string, zip string, country string, loaded_at timestamp"
@@ -30,3 +31,13 @@ def test_reports_survive_stops_and_come_once(spark):
             got = stream_uncorrected_records(spark, [source], schema, state).collect()
             assert len(got) == len(want) and {(r.rec_id, (r.broken_since - START).days, r.line_no) for r in got} == want
     assert all(r.due_at - r.broken_since == timedelta(days=30) and r.comments == "Business name should be present" for r in got)
+
+
+def test_records_of_a_batch_are_settled_together(spark):
+    """No Python call for each record: many records take one pass of the engine."""
+    schema = spark.createDataFrame([], SCHEMA).schema
+    rows = spark.createDataFrame([delivery(i, 0, i % 2 == 0) for i in range(1, 41)] + [delivery(99, 40, True)], schema)
+    left = uncorrected.settle_spells(uncorrected.label_batch(rows), spark.createDataFrame([], uncorrected.SPELLS), 720)
+    plan = left._jdf.queryExecution().executedPlan().toString()
+    assert "Python" not in plan and "TransformWithState" not in plan
+    assert sorted(r.rec_id for r in left.where("report").collect()) == list(range(1, 41, 2))
