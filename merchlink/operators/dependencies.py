@@ -1,9 +1,9 @@
 """Discovery of approximate functional dependencies: which columns determine others.
 
 A rule X -> Y is broken by the rows outside the most frequent Y of each X.  All rules of a level
-are counted together, in one pass that groups rows by (rule, X, Y).  Fewer rows never break a rule
-more often, so a rule that a part of the rows breaks too often already is settled without
-the rest; few rules are left to be counted over all rows.
+are counted together, in a pass that groups rows by (rule, X, Y).  Passes take a part of the values
+of X each, with all their rows.  Their counts add up, so a rule that is broken too often within the first
+parts is settled without the rest, and no row is moved twice for a rule.
 """
 
 from __future__ import annotations
@@ -17,7 +17,8 @@ from pyspark.sql import functions as F
 
 from merchlink.session import ensure_checkpoint_dir
 
-FIRST_PART = 4  # one row in so many is looked at first
+N_PARTS = 16
+PASSES = (range(0, 1), range(1, 2), range(2, 4), range(4, 8), range(8, N_PARTS))  # parts that are counted together
 
 
 @dataclass(frozen=True)
@@ -31,14 +32,15 @@ def hashed(rows: DataFrame, columns: Sequence[str]) -> DataFrame:
     return rows.select(F.array(*[F.xxhash64(marked(c)) for c in columns]).alias("values"))
 
 
-def _grouped(rows: DataFrame, columns: Sequence[str], rules: Sequence[Rule]) -> DataFrame:
-    """(rule, x, y, n): how many rows of each rule's determinant value x have dependent value y, as hashes."""
+def _grouped(rows: DataFrame, columns: Sequence[str], rules: Sequence[Rule], parts: range) -> DataFrame:
+    """(rule, x, y, n): how many rows of each rule's determinant value x have dependent value y, as hashes; x of ``parts`` only."""
     place = {c: i for i, c in enumerate(columns)}
     entries = [(i, place[r.determinant[0]], place[r.determinant[-1]], place[r.dependent]) for i, r in enumerate(rules)]
     table = rows.sparkSession.createDataFrame(entries, "rule int, first int, last int, dependent int")
     each = rows.crossJoin(F.broadcast(table))  # at most a few hundred rules for each row
     value = lambda c: F.get("values", F.col(c))
-    return each.groupBy("rule", F.xxhash64(value("first"), value("last")).alias("x"), value("dependent").alias("y")).agg(F.count("*").alias("n"))
+    hashes = each.select("rule", F.xxhash64(value("first"), value("last")).alias("x"), value("dependent").alias("y"))
+    return hashes.where(F.pmod("x", F.lit(N_PARTS)).between(parts[0], parts[-1])).groupBy("rule", "x", "y").agg(F.count("*").alias("n"))
 
 
 def marked(column: str) -> Column:
@@ -46,11 +48,13 @@ def marked(column: str) -> Column:
     return F.struct(F.col(column).isNull(), F.col(column))
 
 
-def count_violations(rows: DataFrame, columns: Sequence[str], rules: Sequence[Rule]) -> dict[Rule, int]:
-    """The smallest number of rows whose removal makes each rule hold; ``rows`` as from ``hashed``."""
+def count_violations(rows: DataFrame, columns: Sequence[str], rules: Sequence[Rule], parts: range = range(N_PARTS)) -> dict[Rule, int]:
+    """The smallest number of rows whose removal makes each rule hold; ``rows`` as from ``hashed``.
+
+    With fewer ``parts`` only so many sixteenths of the determining values are looked at."""
     if not rules:
         return {}
-    broken = _grouped(rows, columns, rules).groupBy("rule", "x").agg((F.sum("n") - F.max("n")).alias("broken"))
+    broken = _grouped(rows, columns, rules, parts).groupBy("rule", "x").agg((F.sum("n") - F.max("n")).alias("broken"))
     counted = {r.rule: r.broken for r in broken.groupBy("rule").agg(F.sum("broken").alias("broken")).collect()}
     return {rule: counted.get(i, 0) for i, rule in enumerate(rules)}
 
@@ -61,15 +65,17 @@ def discover_rules(rows: DataFrame, columns: Sequence[str], max_error: float = 0
     ensure_checkpoint_dir(rows.sparkSession)
     rows = hashed(rows, columns).checkpoint()
     n_rows = rows.count()
-    part = rows.where(F.pmod(F.monotonically_increasing_id(), F.lit(FIRST_PART)) == 0)
     found: dict[Rule, int] = {}
     for size in (1, 2):
         rules = [
             Rule(x, y) for x in combinations(columns, size) for y in columns
             if y not in x and not any(Rule((one,), y) in found for one in x)
         ]
-        hopeful = [rule for rule, broken in count_violations(part, columns, rules).items() if broken <= max_error * n_rows]
-        found |= {rule: broken for rule, broken in count_violations(rows, columns, hopeful).items() if broken <= max_error * n_rows}
+        broken = dict.fromkeys(rules, 0)
+        for parts in PASSES:
+            counted = count_violations(rows, columns, list(broken), parts)
+            broken = {rule: n + counted[rule] for rule, n in broken.items() if n + counted[rule] <= max_error * n_rows}
+        found |= broken
     return found, n_rows
 
 

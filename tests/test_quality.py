@@ -1,7 +1,10 @@
+from collections import Counter
+
 import pytest
 from pyspark.sql import functions as F
 
 from merchlink.functions.text import clean_printable, clean_strict, normalize_name, normalize_street_line
+from merchlink.operators.dependencies import PASSES, Rule, count_violations, hashed
 from merchlink.operators.quality import PASS_MESSAGE, RULE_MESSAGES, mandatory_first, pack_passthrough, validate_records
 
 COLS = "name string, addr1 string, addr2 string, city string, state string, zip string, country string"
@@ -75,3 +78,19 @@ def test_validation_job_keeps_every_row(spark, small_dir):
     assert out.count() == read_table(spark, small_dir, "merchant_records").count()
     bad = out.where(~F.col("name").rlike("^[ -~]*$")).count()
     assert bad == 0
+
+
+def test_rules_are_counted_by_parts_of_the_determining_values(spark):
+    rows = [(i // 2, i // 3, i % 5, None if i % 7 == 0 else "x") for i in range(600)]
+    columns = ["a", "b", "c", "d"]
+    hashes = hashed(spark.createDataFrame(rows, "a int, b int, c int, d string"), columns)
+    rules = [Rule(("a",), "b"), Rule(("b",), "a"), Rule(("a", "c"), "d"), Rule(("c",), "d")]
+
+    def broken(rule):
+        seen = {}
+        for row in rows:
+            seen.setdefault(tuple(row[columns.index(c)] for c in rule.determinant), Counter())[row[columns.index(rule.dependent)]] += 1
+        return sum(sum(n.values()) - max(n.values()) for n in seen.values())
+
+    parts = [count_violations(hashes, columns, rules, part) for part in PASSES]
+    assert {rule: sum(p[rule] for p in parts) for rule in rules} == {rule: broken(rule) for rule in rules}
