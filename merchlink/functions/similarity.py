@@ -3,10 +3,10 @@
 Levenshtein and Dice are built-in Spark expressions and run in the JVM.  The
 dynamic-programming measures (Damerau-Levenshtein, optimal string alignment,
 Jaro-Winkler and its loose variant, longest common subsequence) and the
-character-count cosine have no built-in, so they are Arrow-batched pandas UDFs over
-small pure-Python kernels; each batch scores every distinct (a, b) pair once, which
-pays off for chain names and cities that repeat.  The edit distances first drop
-the common prefix and suffix, so long, nearly equal names stay cheap.
+character-count cosine have no built-in, so they are Arrow-batched pandas UDFs.  A
+table column of the dynamic programs is held as the bits of one number, so a pair takes
+a few operations per character instead of per pair of characters.  Strings of up to 64
+characters are scored many pairs at a time with numpy, longer ones singly.
 
 All measures compare Unicode code points, case-sensitively.  A NULL input gives
 NULL; the empty-string cases follow the table in each function's docstring.
@@ -18,9 +18,11 @@ import math
 import sys
 from bisect import bisect_left
 from collections import Counter
-from collections.abc import Callable
+from collections.abc import Callable, Iterable, Iterator, Sequence
 from dataclasses import dataclass
+from typing import TypeVar
 
+import numpy as np
 import pandas as pd
 from pyspark import cloudpickle
 from pyspark.sql import Column
@@ -80,65 +82,59 @@ def strip_common_affix(a: str, b: str) -> tuple[str, str]:
     return (a[: len(a) - j], b[: len(b) - j]) if j else (a, b)
 
 
+Bits = TypeVar("Bits", int, np.ndarray)  # bit i stands for character i of a; arrays hold one number per pair
+
+
+def edit_changes(matches: Iterable[Bits], none: Bits, gaps: bool) -> Iterator[tuple[Bits, Bits]]:
+    """For each character of b: the rows of the edit table where the distance rises by one, and where it falls.
+
+    ``matches`` says where in a each character of b stands, ``none`` is zero.  Edits are insertions, deletions,
+    substitutions and swaps of neighbours (Hyyro, 2003).  With ``gaps``, characters between the two swapped ones may also be
+    deleted from a or inserted from b.  Doing both around one swap never beats plain edits, so either gap is a run:
+    of rows that each rise over the one above, or of columns that each rise over the one before."""
+    rising, falling = ~none, none  # down the last column
+    grown = before = open_swaps = none  # rows above their upper left neighbour; the last matches; rows where a gap in b may end
+    for match in matches:
+        swaps = (grown & match) << 1
+        if gaps:
+            swaps = ((((swaps & rising) + rising) ^ rising) | swaps) & before | ((open_swaps & match) << 1)
+        else:
+            swaps = swaps & before
+        level = (((match & rising) + rising) ^ rising) | match | falling | swaps
+        more, less = falling | ~(level | rising), level & rising
+        yield more, less
+        grown, before = ~level, match
+        if gaps:
+            open_swaps = (open_swaps & more) | (grown & (match >> 1))
+        more = (more << 1) | 1
+        rising, falling = (less << 1) | ~(level | more), level & more
+
+
+def character_bits(a: str) -> dict[str, int]:
+    """Where each character of ``a`` stands, as bits."""
+    masks: dict[str, int] = {}
+    for i, ch in enumerate(a):
+        masks[ch] = masks.get(ch, 0) | (1 << i)
+    return masks
+
+
+def _edit_distance(a: str, b: str, gaps: bool) -> int:
+    a, b = strip_common_affix(a, b)
+    if not a or not b:
+        return len(a) + len(b)
+    masks, last = character_bits(a), len(a) - 1
+    changes = edit_changes((masks.get(ch, 0) for ch in b), 0, gaps)
+    return len(a) + sum(((more >> last) & 1) - ((less >> last) & 1) for more, less in changes)
+
+
 def damerau_distance(a: str, b: str) -> int:
     """Unrestricted Damerau-Levenshtein distance (Lowrance and Wagner, 1975)."""
-    a, b = strip_common_affix(a, b)
-    la, lb = len(a), len(b)
-    if la == 0 or lb == 0:
-        return la + lb
-    codes: dict[str, int] = {}
-    ca = [codes.setdefault(ch, len(codes)) for ch in a]
-    cb = [codes.setdefault(ch, len(codes)) for ch in b]
-    last_row = [0] * len(codes)
-    inf = la + lb
-    d = [[inf] * (lb + 2), [inf, *range(lb + 1)]]
-    d += [[inf, i] + [0] * lb for i in range(1, la + 1)]
-    for i in range(1, la + 1):
-        x = ca[i - 1]
-        last_col = 0
-        row, up = d[i + 1], d[i]
-        for j in range(1, lb + 1):
-            y = cb[j - 1]
-            i1 = last_row[y]
-            j1 = last_col
-            if x == y:
-                v = up[j]
-                last_col = j
-            else:
-                v = up[j] + 1
-            t = row[j] + 1
-            if t < v:
-                v = t
-            t = up[j + 1] + 1
-            if t < v:
-                v = t
-            t = d[i1][j1] + (i - i1) + (j - j1) - 1
-            if t < v:
-                v = t
-            row[j + 1] = v
-        last_row[x] = i
-    return d[la + 1][lb + 1]
+    return _edit_distance(a, b, gaps=True)
 
 
 def osa_distance(a: str, b: str) -> int:
     """Optimal string alignment distance: adjacent transpositions, no substring edited twice."""
-    a, b = strip_common_affix(a, b)
-    la, lb = len(a), len(b)
-    if la == 0 or lb == 0:
-        return la + lb
-    before = None
-    prev = list(range(lb + 1))
-    for i in range(1, la + 1):
-        ai = a[i - 1]
-        cur = [i] + [0] * lb
-        for j in range(1, lb + 1):
-            bj = b[j - 1]
-            v = min(prev[j] + 1, cur[j - 1] + 1, prev[j - 1] + (ai != bj))
-            if i > 1 and j > 1 and ai == b[j - 2] and a[i - 2] == bj:
-                v = min(v, before[j - 2] + 1)
-            cur[j] = v
-        before, prev = prev, cur
-    return prev[lb]
+    return _edit_distance(a, b, gaps=False)
 
 
 def cosine_counts(a: str, b: str) -> float:
@@ -154,9 +150,7 @@ def lcs_length(a: str, b: str) -> int:
     """Length of the longest common subsequence, bit-parallel (Hyyro, 2004)."""
     if not a or not b:
         return 0
-    masks: dict[str, int] = {}
-    for i, ch in enumerate(a):
-        masks[ch] = masks.get(ch, 0) | (1 << i)
+    masks = character_bits(a)
     full = (1 << len(a)) - 1
     v = full
     for ch in b:
@@ -237,31 +231,117 @@ def jaro_winkler_loose(a: str, b: str) -> float | None:
     return s + p * 0.1 * (1 - s)
 
 
+# ---------------------------------------------------------------- many pairs at once
+
+WIDTH = 64  # characters of a string whose places fit the bits of one number
+PAIRS = 2048  # scored together, so that their characters stay in the processor's cache
+
+
+class Texts:
+    """Strings of up to ``WIDTH`` characters: their code points, one row each, and lengths."""
+
+    def __init__(self, texts: Sequence[str]) -> None:
+        self.codes = np.array(texts, f"U{WIDTH}").view(np.uint32).reshape(len(texts), WIDTH)
+        self.lengths = np.array([len(t) for t in texts], np.uint64)
+        self.longest = int(self.lengths.max())
+        self.places = ~np.uint64(0) >> (WIDTH - self.lengths)  # a bit for every character
+        self.width = -(-self.longest // 8) * 8
+
+    def matches(self, other: Texts) -> Iterator[np.ndarray]:
+        """For each place in ``other``: where its character stands in these strings, as bits; none past the end."""
+        codes = np.ascontiguousarray(self.codes[:, : self.width])
+        found = np.zeros((len(codes), 8), np.uint8)
+        for j in range(other.longest):
+            found[:, : self.width // 8] = np.packbits(codes == other.codes[:, j, None], axis=1, bitorder="little")
+            yield np.where(j < other.lengths, found.view("<u8")[:, 0] & self.places, np.uint64(0))
+
+
+def _edit_distances(gaps: bool) -> Callable[[Texts, Texts], np.ndarray]:
+    def distances(a: Texts, b: Texts) -> np.ndarray:
+        total, last = a.lengths.astype(np.int64), np.maximum(a.lengths, 1) - 1
+        for j, (more, less) in enumerate(edit_changes(a.matches(b), np.zeros_like(a.places), gaps)):
+            change = ((more >> last) & 1).astype(np.int64) - ((less >> last) & 1).astype(np.int64)
+            total += np.where(j < b.lengths, change, 0)
+        return np.where(a.lengths == 0, b.lengths.astype(np.int64), total)
+
+    return distances
+
+
+def lcs_lengths(a: Texts, b: Texts) -> np.ndarray:
+    """``lcs_length`` of every pair."""
+    v = a.places
+    for match in a.matches(b):
+        u = v & match
+        v = ((v + u) | (v - u)) & a.places
+    return a.lengths.astype(np.int64) - np.bitwise_count(v)
+
+
+def cosines_of_counts(a: Texts, b: Texts) -> np.ndarray:
+    """``cosine_counts`` of every pair."""
+    equal = lambda x, y: sum((np.bitwise_count(match).astype(np.int64) for match in x.matches(y)), np.zeros(len(x.codes), np.int64))
+    empty = (a.lengths == 0) | (b.lengths == 0)
+    norms = np.where(empty, 1.0, np.sqrt(equal(a, a)) * np.sqrt(equal(b, b)))
+    return np.where(empty, (a.lengths == b.lengths).astype(float), equal(a, b) / norms)
+
+
+def jaro_winklers(a: Texts, b: Texts, prefix_scale: float = 0.1, boost_threshold: float = 0.7, max_prefix: int = 4) -> np.ndarray:
+    """``jaro_winkler`` of every pair."""
+    lowest = lambda bits: bits & (~bits + 1)
+    reach = np.maximum(np.maximum(a.lengths, b.lengths) // 2, 1) - 1
+    hits_a = hits_b = np.zeros_like(a.places)
+    for i, match in enumerate(b.matches(a)):
+        near = (~np.uint64(0) >> (WIDTH - np.minimum(i + reach + 1, WIDTH))) & (~np.uint64(0) << (np.maximum(reach, i) - reach))
+        hit = lowest(match & near & ~hits_b)
+        hits_b = hits_b | hit
+        hits_a = hits_a | ((hit != 0).astype(np.uint64) << i)
+    m = np.bitwise_count(hits_b).astype(float)
+    crossed, rows = np.zeros(len(m)), np.arange(len(m))
+    for _ in range(int(m.max())):
+        x, y = lowest(hits_a), lowest(hits_b)
+        place = lambda bit: np.bitwise_count(bit - (bit != 0))
+        crossed += (x != 0) & (a.codes[rows, place(x)] != b.codes[rows, place(y)])
+        hits_a, hits_b = hits_a ^ x, hits_b ^ y
+    none = m == 0
+    la, lb, some = np.maximum(a.lengths, 1).astype(float), np.maximum(b.lengths, 1).astype(float), np.where(none, 1.0, m)
+    jaro = np.where(none, 0.0, (m / la + m / lb + (m - crossed / 2) / some) / 3)
+    within = np.arange(max_prefix) < np.minimum(a.lengths, b.lengths)[:, None]
+    prefix = np.logical_and.accumulate((a.codes[:, :max_prefix] == b.codes[:, :max_prefix]) & within, axis=1).sum(axis=1)
+    return np.where(jaro <= boost_threshold, jaro, jaro + prefix * prefix_scale * (1 - jaro))
+
+
 # ---------------------------------------------------------------- pandas UDF wrappers
 
 
-def _batch(kernel: Callable[[str, str], object], dtype: str) -> Callable[[pd.Series, pd.Series], pd.Series]:
+def _batch(kernel: Callable[[str, str], object], dtype: str, many: Callable[[Texts, Texts], np.ndarray] | None = None):
+    """Score each distinct pair of a batch once: pairs of short strings together by ``many``, if given, others by ``kernel``."""
+
     def run(a: pd.Series, b: pd.Series) -> pd.Series:
-        memo: dict[tuple[str, str], object] = {}
-        out = []
-        for x, y in zip(a, b):
+        pairs = list(zip(a, b))
+        scores: dict[tuple[str, str], object] = dict.fromkeys(pairs)
+        short = []
+        for pair in scores:
+            x, y = pair
             if x is None or y is None:
-                out.append(None)
                 continue
-            key = (x, y)
-            if key not in memo:
-                memo[key] = kernel(x, y)
-            out.append(memo[key])
-        return pd.Series(out, dtype=dtype)
+            if many and len(x) <= WIDTH and len(y) <= WIDTH:
+                short.append(pair)
+            else:
+                scores[pair] = kernel(x, y)
+        short.sort(key=lambda pair: len(pair[0]) + len(pair[1]))  # pairs of like length take as many steps
+        for start in range(0, len(short), PAIRS):
+            some = short[start : start + PAIRS]
+            left, right = zip(*some)
+            scores.update(zip(some, many(Texts(left), Texts(right)).tolist()))
+        return pd.Series([scores[pair] for pair in pairs], dtype=dtype)
 
     return run
 
 
-_damerau_udf = pandas_udf(_batch(damerau_distance, "Int32"), IntegerType())
-_osa_udf = pandas_udf(_batch(osa_distance, "Int32"), IntegerType())
-_lcs_udf = pandas_udf(_batch(lcs_length, "Int32"), IntegerType())
-_jw_udf = pandas_udf(_batch(jaro_winkler, "float64"), DoubleType())
-_cosine_udf = pandas_udf(_batch(cosine_counts, "float64"), DoubleType())
+_damerau_udf = pandas_udf(_batch(damerau_distance, "Int32", _edit_distances(gaps=True)), IntegerType())
+_osa_udf = pandas_udf(_batch(osa_distance, "Int32", _edit_distances(gaps=False)), IntegerType())
+_lcs_udf = pandas_udf(_batch(lcs_length, "Int32", lcs_lengths), IntegerType())
+_jw_udf = pandas_udf(_batch(jaro_winkler, "float64", jaro_winklers), DoubleType())
+_cosine_udf = pandas_udf(_batch(cosine_counts, "float64", cosines_of_counts), DoubleType())
 _jw_loose_udf = pandas_udf(_batch(jaro_winkler_loose, "float64"), DoubleType())
 
 

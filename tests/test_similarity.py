@@ -1,3 +1,7 @@
+import random
+import time
+
+import pandas as pd
 import pytest
 from hypothesis import given, settings
 from hypothesis import strategies as st
@@ -150,3 +154,28 @@ def test_spark_levenshtein_matches_plain_dp(spark):
     rows = spark.createDataFrame(pairs, "a string, b string").select("a", "b", F.levenshtein("a", "b").alias("d")).collect()
     for r in rows:
         assert r.d == levenshtein(r.a, r.b)
+
+
+def test_batches_equal_single_pairs():
+    """Made-up texts around the length up to which many pairs are scored at once."""
+    draw = random.Random(5)
+    text = lambda letters, longest: "".join(draw.choices(letters, k=draw.randint(0, longest)))
+    pairs = [(text(letters, n), text(letters, n)) for letters, n in (("ab", 7), ("abcé😀\0", 12), ("abcde", 70)) for _ in range(400)]
+    a, b = (pd.Series(side) for side in zip(*pairs, (None, "a"), ("a", None)))
+    for kernel, dtype, many in (
+        (damerau_dp, "Int32", sim._edit_distances(gaps=True)),
+        (osa_dp, "Int32", sim._edit_distances(gaps=False)),
+        (lcs_dp, "Int32", sim.lcs_lengths),
+        (sim.jaro_winkler, "float64", sim.jaro_winklers),
+        (sim.cosine_counts, "float64", sim.cosines_of_counts),
+    ):
+        got = sim._batch(kernel, dtype, many)(a, b)
+        assert got[:-2].tolist() == [kernel(x, y) for x, y in pairs]
+        assert got[-2:].isna().all()
+
+
+def test_edit_distances_of_long_texts_take_few_steps():
+    a, b = "ab" * 2000, "ba" * 1500 + "c" * 900
+    began = time.process_time()
+    assert sim.osa_distance(a, b) >= sim.damerau_distance(a, b) >= 1000
+    assert time.process_time() - began < 1.5  # 16 million cells one by one take longer
