@@ -37,8 +37,8 @@ cloudpickle.register_pickle_by_value(sys.modules[__name__])
 
 
 def chars(c: Column) -> Column:
-    """The code points of a string as an array ('' gives [])."""
-    return F.regexp_extract_all(c, F.lit("(?s)."), 0)
+    """The code points of a string as an array ('' gives [''])."""
+    return F.split(c, "")
 
 
 # ---------------------------------------------------------------- JVM-side measures
@@ -165,19 +165,18 @@ def jaro_winkler(a: str, b: str, prefix_scale: float = 0.1, boost_threshold: flo
     if la == 0 or lb == 0:
         return 0.0
     reach = max(max(la, lb) // 2 - 1, 0)
-    used = [False] * lb
+    masks, used = character_bits(b), 0
     a_hits = []
     for i, ch in enumerate(a):
-        lo, hi = max(0, i - reach), min(lb, i + reach + 1)
-        for j in range(lo, hi):
-            if not used[j] and b[j] == ch:
-                used[j] = True
-                a_hits.append(ch)
-                break
+        first = max(0, i - reach)
+        free = masks.get(ch, 0) & ~used & (((1 << (i + reach + 1 - first)) - 1) << first)
+        if free:
+            used |= free & -free  # the first free one
+            a_hits.append(ch)
     m = len(a_hits)
     if m == 0:
         return 0.0
-    b_hits = [b[j] for j in range(lb) if used[j]]
+    b_hits = [ch for ch, hit in zip(b, reversed(f"{used:0{lb}b}")) if hit == "1"]
     t = sum(x != y for x, y in zip(a_hits, b_hits)) / 2
     jaro = (m / la + m / lb + (m - t) / m) / 3
     if jaro <= boost_threshold:

@@ -76,6 +76,24 @@ def lcs_dp(a, b):
     return prev[-1]
 
 
+def jaro_winkler_plain(a, b):
+    """Every character of a takes the first free equal one of b within reach."""
+    reach, free, left, right = max(max(len(a), len(b)) // 2 - 1, 0), list(range(len(b))), [], []
+    for i, x in enumerate(a):
+        j = next((j for j in free if abs(i - j) <= reach and b[j] == x), None)
+        if j is not None:
+            free.remove(j)
+            left.append(x)
+            right.append(j)
+    m = len(left)
+    if not m:
+        return 0.0
+    crossed = sum(x != b[j] for x, j in zip(left, sorted(right))) / 2
+    jaro = (m / len(a) + m / len(b) + (m - crossed) / m) / 3
+    prefix = next((k for k in range(4) if a[k : k + 1] != b[k : k + 1] or k >= len(a)), 4)
+    return jaro if jaro <= 0.7 else jaro + prefix * 0.1 * (1 - jaro)
+
+
 @pytest.mark.parametrize("row", TABLE)
 def test_python_kernels(row):
     a, b, _, dl, osa, jw, lcs, _, _ = row
@@ -166,7 +184,7 @@ def test_batches_equal_single_pairs():
         (damerau_dp, "Int32", sim._edit_distances(gaps=True)),
         (osa_dp, "Int32", sim._edit_distances(gaps=False)),
         (lcs_dp, "Int32", sim.lcs_lengths),
-        (sim.jaro_winkler, "float64", sim.jaro_winklers),
+        (jaro_winkler_plain, "float64", sim.jaro_winklers),
         (sim.cosine_counts, "float64", sim.cosines_of_counts),
     ):
         got = sim._batch(kernel, dtype, many)(a, b)
@@ -179,3 +197,11 @@ def test_edit_distances_of_long_texts_take_few_steps():
     began = time.process_time()
     assert sim.osa_distance(a, b) >= sim.damerau_distance(a, b) >= 1000
     assert time.process_time() - began < 1.5  # 16 million cells one by one take longer
+
+
+def test_jaro_winkler_of_long_texts_takes_few_steps():
+    a, b = "ab" * 3000, "cb" * 3000
+    assert sim.jaro_winkler(a[:200], b[:150]) == jaro_winkler_plain(a[:200], b[:150])
+    began = time.process_time()
+    assert 0.6 < sim.jaro_winkler(a, b) < 0.7
+    assert time.process_time() - began < 0.3  # looking at each place within reach takes longer
