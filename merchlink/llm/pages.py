@@ -1,15 +1,15 @@
-"""The main text of web pages: markup decides what it can, neighbouring pages decide the rest.
-
-A page is read as lines (the text between block elements).  Elements that say what they are, such
-as ``nav``, ``footer``, ``form`` or a class ``ad``, go with all they hold, and if the page marks
-its ``article``, only lines within it can be main text.  What markup leaves open is settled by
-comparing pages: each page is paired with the page of its host whose URL path is nearest, the open
-lines of both are aligned by their longest common subsequence, and shared lines go, because
-templates repeat from page to page.  Open are all lines of pages without an ``article``, and
-lines within one that consist of links alone (share buttons, related pages).
-
-Other lines of an ``article`` stay even if a neighbour has them: licence lines, quotations and
-articles published twice are shared too.
+"""The main text of web pages: neighbouring pages show what is template, markup corrects the result.
+
+A page is read as lines (the text between block elements).  Each page is paired with the page of its
+host whose URL path is nearest, all lines of both are aligned by their longest common subsequence, and
+shared lines go, because templates repeat from page to page.
+
+Markup then corrects the comparison where it is certain.  Elements that say what they are, such
+as ``nav``, ``footer``, ``form`` or a class ``ad``, go with all they hold, even if no neighbour has them.
+If the page marks its ``article``, only lines within it can be main text, and they stay even if a
+neighbour has them: licence lines, quotations and articles published twice are shared too.  So the
+comparison has the last word on pages without an ``article``, whether or not their neighbour marks its
+menus and footers, and on lines within one that consist of links alone (share buttons, related pages).
 """
 
 from __future__ import annotations
@@ -63,40 +63,41 @@ def says_boilerplate(tag: str, attributes: list[tuple[str, str | None]]) -> bool
 
 
 class PageLines(HTMLParser):
-    """Collects the lines of one page as [text, in an article, links alone]."""
+    """Collects the lines of one page as (text, in boilerplate, in an article, links alone)."""
 
     def __init__(self) -> None:
         super().__init__(convert_charrefs=True)
-        self.lines: list[tuple[str, bool, bool]] = []
-        self.open: list[tuple[str, bool, bool, bool]] = []  # tag, no text, in article, in link
+        self.lines: list[tuple[str, bool, bool, bool]] = []
+        self.open: list[tuple[str, bool, bool, bool, bool]] = []  # tag, no text, in boilerplate, in article, in link
         self.depth: Counter[str] = Counter()
         self.words: list[str] = []
+        self.template: list[str] = []  # words of the current line within boilerplate
         self.plain = False  # the current line has text outside links
         self.article = False
 
-    def state(self) -> tuple[bool, bool, bool]:
-        return self.open[-1][1:] if self.open else (False, False, False)
+    def state(self) -> tuple[bool, bool, bool, bool]:
+        return self.open[-1][1:] if self.open else (False, False, False, False)
 
     def end_line(self) -> None:
-        text = " ".join("".join(self.words).split())
-        if text:
-            self.lines.append((text, self.article, not self.plain))
-        self.words, self.plain = [], False
+        for words, boilerplate in (self.words, False), (self.template, True):
+            text = " ".join("".join(words).split())
+            if text:
+                self.lines.append((text, boilerplate, self.article, not self.plain))
+        self.words, self.template, self.plain = [], [], False
 
     def handle_starttag(self, tag: str, attributes: list[tuple[str, str | None]]) -> None:
         if tag not in INLINE:
             self.end_line()
         if tag in VOID:
             return
-        silent, article, link = self.state()
+        silent, boilerplate, article, link = self.state()
         own_header = tag == "header" and article
-        hidden = tag in NO_TEXT or (not own_header and says_boilerplate(tag, attributes))
-        if tag in INLINE and tag != "a" and not hidden:
+        no_text = tag in NO_TEXT
+        template = not own_header and says_boilerplate(tag, attributes)
+        if not no_text and not template and (tag == "p" or tag in INLINE and tag != "a"):
             return  # formatting changes nothing, and is often left open
-        if tag == "p" and not hidden:
-            return
         article = article or tag == "article"
-        self.open.append((tag, silent or hidden, article, link or tag == "a"))
+        self.open.append((tag, silent or no_text, boilerplate or template, article, link or tag == "a"))
         self.depth[tag] += 1
 
     def handle_startendtag(self, tag: str, attributes: list[tuple[str, str | None]]) -> None:
@@ -118,9 +119,12 @@ class PageLines(HTMLParser):
                 break
 
     def handle_data(self, data: str) -> None:
-        silent, article, link = self.state()
+        silent, boilerplate, article, link = self.state()
         if silent:
             return
+        if boilerplate:
+            self.template.append(data)
+            return
         if not self.words:
             self.article = article
         self.words.append(data)
@@ -128,25 +132,26 @@ class PageLines(HTMLParser):
             self.plain = True
 
 
-def page_lines(html: str | None) -> list[tuple[str, int | None]]:
-    """Possible lines of main text, in page order; open ones are numbered from 0, the others hold None."""
+def page_lines(html: str | None) -> list[tuple[str, bool, int | None]]:
+    """All lines of a page, in order: text, whether markup rules it out as main text, and the number of an open line.
+
+    Open lines, which markup leaves to the comparison with another page, are numbered from 0."""
     parser = PageLines()
     parser.feed(html or "")
     parser.close()
     parser.end_line()
-    marked = any(article for _, article, _ in parser.lines)
+    marked = any(article for _, boilerplate, article, _ in parser.lines if not boilerplate)
     found, number = [], 0
-    for text, article, links in parser.lines:
-        if marked and not article:
-            continue
-        undecided = links or not marked
-        found.append((text, number if undecided else None))
+    for text, boilerplate, article, links in parser.lines:
+        out = boilerplate or (marked and not article)
+        undecided = not out and (links or not marked)
+        found.append((text, out, number if undecided else None))
         number += undecided
     return found
 
 
-LINES = pa.list_(pa.struct([("text", pa.string()), ("number", pa.int32())]))
-LINES_DDL = "array<struct<text:string,number:int>>"
+LINES = pa.list_(pa.struct([("text", pa.string()), ("out", pa.bool_()), ("number", pa.int32())]))
+LINES_DDL = "array<struct<text:string,out:boolean,number:int>>"
 
 
 def common_lines(left: list[int], right: list[int]) -> tuple[list[bool], list[bool]]:
@@ -186,7 +191,8 @@ def common_lines(left: list[int], right: list[int]) -> tuple[list[bool], list[bo
 
 
 def compare_neighbours(left: pa.Array, right: pa.Array) -> pa.Array:
-    """For pairs of pages (path, keys and sizes of open lines, size): shared lines of either, and how alike path and text are."""
+    """For pairs of pages (path, keys of lines, sizes of open ones and 0 for others, size): which open lines
+    of either the other page has too, and how alike path and text are."""
     out = []
     for a, b in zip(left.to_pylist(), right.to_pylist()):
         mine, yours = common_lines(a["keys"], b["keys"])
@@ -196,17 +202,19 @@ def compare_neighbours(left: pa.Array, right: pa.Array) -> pa.Array:
             if x != y:
                 break
             near += 1
-        out.append({"near": near, "alike": sum(s for s, m in zip(a["sizes"], mine) if m) / size, "left": mine, "right": yours})
+        left, right = ([(n, s) for n, s in zip(page["sizes"], shared) if n] for page, shared in ((a, mine), (b, yours)))
+        alike = max(sum(n for n, s in side if s) for side in (left, right)) / size
+        out.append({"near": near, "alike": alike, "left": [s for _, s in left], "right": [s for _, s in right]})
     return pa.array(out, pa.struct([("near", pa.int32()), ("alike", pa.float64()), ("left", pa.list_(pa.bool_())), ("right", pa.list_(pa.bool_()))]))
 
 
 def shared_lines(pages: DataFrame) -> DataFrame:
     """(page_key, shared): for pages (host, path, keys, sizes, size, page_key), which open lines their neighbour has too.
 
-    Pages of equal host and lines share a ``page_key`` and count once, so copies are not each
+    Pages of equal host and text share a ``page_key`` and count once, so copies are not each
     other's neighbours.  Of the pages before and after it in order of path, a page is compared with
     the one whose path agrees longer; near copies are passed over."""
-    each = pages.groupBy("page_key", "host").agg(F.min_by(F.struct("path", "keys", "sizes", "size"), "path").alias("page"))
+    each = pages.groupBy("page_key", "host").agg(F.min(F.struct("path", "keys", "sizes", "size")).alias("page"))
     each = each.withColumns({"everything": F.lit(0), "path": F.col("page.path")})
     placed = global_positions(each, ["host", "path", "page_key"], group_col="everything").select("pos", "host", "page_key", "page")
     after = placed.select((F.col("pos") - 1).alias("pos"), *[F.col(c).alias(f"next_{c}") for c in ("host", "page_key", "page")])
@@ -242,18 +250,18 @@ def extract_text(pages: DataFrame) -> DataFrame:
     row = F.struct(*[F.col(f"`{c}`") for c in kept]).alias("row")
     host, url_path = address(F.col("url"))
     read = pages.select(row, host.alias("host"), url_path.alias("path"), lines("html").alias("lines"))
-    open_lines = F.filter("lines", lambda x: x["number"].isNotNull())
+    possible = F.filter("lines", lambda x: ~x["out"])
     length = lambda lines: F.transform(lines, lambda x: F.length(x["text"]))
-    has_open = F.exists("lines", lambda x: x["number"].isNotNull()) & F.col("host").isNotNull()
-    read.withColumn("page_key", F.when(has_open, F.xxhash64("host", "lines"))).write.parquet(path)
+    has_lines = (F.size("lines") > 0) & F.col("host").isNotNull()
+    read.withColumn("page_key", F.when(has_lines, F.xxhash64("host", possible))).write.parquet(path)
     written = spark.read.parquet(path)
-    undecided = written.where("page_key is not null").select(
+    compared = written.where("page_key is not null").select(
         "page_key", "host", "path",
-        F.transform(open_lines, lambda x: F.xxhash64(x["text"])).alias("keys"),
-        length(open_lines).alias("sizes"),
-        F.aggregate(length(F.col("lines")), F.lit(0), lambda total, n: total + n).alias("size"),
+        F.transform("lines", lambda x: F.xxhash64(x["text"])).alias("keys"),
+        F.transform("lines", lambda x: F.when(x["number"].isNull(), 0).otherwise(F.length(x["text"]))).alias("sizes"),
+        F.aggregate(length(possible), F.lit(0), lambda total, n: total + n).alias("size"),
     )
-    shared = shared_lines(undecided).where(F.exists("shared", lambda x: x)).checkpoint()
+    shared = shared_lines(compared).where(F.exists("shared", lambda x: x)).checkpoint()
     found = join_few(written, shared, "page_key", "left", F.size("shared"))
-    main = F.filter("lines", lambda x: x["number"].isNull() | F.col("shared").isNull() | ~F.get("shared", x["number"]))
+    main = F.filter("lines", lambda x: ~x["out"] & (x["number"].isNull() | F.col("shared").isNull() | ~F.get("shared", x["number"])))
     return found.select(*[F.col(f"row.`{c}`") for c in kept], F.array_join(F.transform(main, lambda x: x["text"]), " ").alias("text"))

@@ -148,6 +148,14 @@ def test_lines_of_the_nearest_page_go_where_markup_is_silent(spark):
     assert got[60] == f"Home News About {story('alpha')} All rights reserved"
 
 
+def test_menus_that_only_the_neighbour_marks_go(spark):
+    """Half of a made-up site has a new layout, whose markup names menu and footer."""
+    old = "<div>Home and news</div><p>A long story about the harbour and its boats.</p><div>Printed in Hull</div>"
+    new = "<nav>Home and news</nav><article><p>Another story, on trains.</p></article><footer>Printed in Hull</footer>"
+    got = _texts(spark, [(1, "http://a.b/news/1", old, "", ""), (2, "http://a.b/news/2", new, "", "")])
+    assert got == {1: "A long story about the harbour and its boats.", 2: "Another story, on trains."}
+
+
 def test_shared_article_text_stays_but_shared_links_go(spark):
     page = lambda x: f"<article><p>{x}</p><p>Released under a licence.</p><p><a>Share</a></p><p>See <a>this</a></p></article>"
     got = _texts(spark, [(i, f"http://a.b/{i}", page("Story " * 9 + str(i)), "", "") for i in range(3)])
