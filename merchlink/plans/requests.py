list_unanswered_requests: look up later searches only after a refusal

Symptom: Listing unanswered requests shuffled 599 MB for 881,500 merchant records.
Evidence: By the event log all ten searches of every record met the stored answers (145 MB, then 63 MB to bring the outcomes together), and records were grouped and looked up in the golden copy twice, about 107 MB more.
Fix: The first search of every record meets the answers on its own and the outcome is written once. Only records whose first search was refused go through the other tiers.
Effect: at 1 GB of input CPU 1074 -> 759 s, shuffle 6.20 -> 2.99 GB, spill 0.00 -> 0.00 GB, read 0.81 -> 1.34 GB, longest task 23 -> 10 s, peak JVM execution memory of a task 390 -> 390 MB; at 6 GB of input CPU 4739 -> 2761 s, shuffle 37.83 -> 17.95 GB, spill 0.00 -> 0.00 GB, read 4.85 -> 8.03 GB, longest task 32 -> 33 s, peak JVM execution memory of a task 587 -> 587 MB; with hot keys, at 1 GB of input CPU 1230 -> 715 s, shuffle 6.80 -> 3.20 GB, spill 0.00 -> 0.00 GB, read 0.77 -> 1.39 GB, longest task 27 -> 10 s, peak JVM execution memory of a task 457 -> 457 MB.

@@ -9,6 +9,7 @@ from merchlink.functions.parsing import parse_details_json
 from merchlink.functions.text import zip5_of
 from merchlink.operators.postal import REQUEST_KEY, postal_requests, request_key
 from merchlink.operators.resolve import (
+    DEFAULT_TIERS,
     KEY,
     PROFILE,
     current_search_answers,
@@ -19,7 +20,7 @@ from merchlink.operators.resolve import (
     search_keys,
     with_profile,
 )
-from merchlink.plans.common import merchant_records
+from merchlink.plans.common import merchant_records, write_and_read_parquet
 from merchlink.sources.tables import read_table
 
 
@@ -33,17 +34,25 @@ def unanswered_postal_checks(records: DataFrame, responses: DataFrame) -> DataFr
 def unanswered_place_searches(records: DataFrame, golden: DataFrame, results: DataFrame) -> DataFrame:
     """The next search of every record that neither the golden copy nor a stored answer resolves.
 
-    A record goes through its tiers in order and waits at the first one without a readable answer.
+    A record goes through its tiers in order and waits at the first one without a readable answer, so the
+    later tiers are only looked up for records whose first search was refused.
     Searches and answers meet by digest; only the searches that are still to be sent are written out."""
     fields = record_match_fields(records.select("name", "addr1", "city", "state", "zip", "country"))
     profiles = fields.where("m_name <> ''").groupBy(*[c for c in fields.columns if c.startswith("m_")]).agg(F.count("*").alias("n_rows"))
     open_ = with_profile(profiles.join(golden_hit_keys(golden), ["m_street", "m_city", "m_state", "m_zip5", "m_name"], "left_anti"))
     answers = current_search_answers(results).select(*digest([F.col("search_key")], KEY), F.coalesce("accepted", F.lit(False)).alias("accepted"))
-    tried = search_digests(open_).join(answers.hint("merge"), [*KEY], "left").where("accepted is null or accepted")
+    answers = write_and_read_parquet(answers, "search_answers").hint("merge")
+
+    first = DEFAULT_TIERS[:1]
+    asked = search_keys(open_, first).select(*open_.columns, *digest([F.col("search_key")], KEY)).join(answers, [*KEY], "left").drop(*KEY)
+    asked = write_and_read_parquet(asked, "first_searches")
+    refused = asked.where("not accepted").drop("accepted")
+    tried = search_digests(refused).where(F.col("tier") != first[0].tier).join(answers, [*KEY], "left").where("accepted is null or accepted")
     # The lowest bit tells whether the tier was accepted, so one smallest number settles both.
     stops = tried.groupBy(*PROFILE).agg(F.min(F.col("tier") * 2 + F.when(F.col("accepted"), 1).otherwise(0)).alias("_stop"))
     waiting = stops.where(F.col("_stop") % 2 == 0).select(*PROFILE, F.shiftright("_stop", 1).alias("stop"))
-    searches = search_keys(open_.join(waiting.hint("merge"), [*PROFILE])).where("tier = stop")
+    later = search_keys(refused.join(waiting.hint("merge"), [*PROFILE])).where("tier = stop")
+    searches = search_keys(asked.where("accepted is null"), first).select("search_key", "n_rows").union(later.select("search_key", "n_rows"))
     return searches.groupBy(F.col("search_key").alias("request")).agg(F.sum("n_rows").alias("n_rows"))
 
 

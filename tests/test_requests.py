@@ -1,5 +1,6 @@
 import json
 
+from merchlink.operators.resolve import record_match_fields, search_keys
 from merchlink.plans import requests
 
 
@@ -35,3 +36,31 @@ def test_records_wait_at_their_first_unanswered_tier(spark):
     responses = spark.createDataFrame([("ZEN", "2 ELM ST", "", "salem", "VT", "01000-77")], "name string, addr1 string, addr2 string, city string, state string, zip string")
     waiting = requests.unanswered_postal_checks(records, responses).collect()
     assert sorted(r.n_rows for r in waiting) == [1, 1] and any("<FirmName>ACME</FirmName>" in r.request for r in waiting)
+
+
+def test_later_searches_are_looked_up_after_a_refusal(spark):
+    # Made-up records: one delivered twice, one with only a name.
+    records = spark.createDataFrame(
+        [("Zen", "2 Elm St", "Salem", "VT", "01000", "USA"), ("ZEN ", "2 elm st", "Salem", "VT", "01000", "USA"), ("Zen", None, None, None, None, None)],
+        "name string, addr1 string, city string, state string, zip string, country string",
+    )
+    golden = spark.createDataFrame([], "entity_id long, place_id string, bus_name string, place_name string, addr_line1 string, city string, state string, zip5 string")
+    keyed = search_keys(record_match_fields(records.limit(1))).orderBy("tier").collect()
+    keys = list(dict.fromkeys(r.search_key for r in keyed))  # tier 9 asks the same as tier 1
+    assert len(keys) == 9
+    bare = list(dict.fromkeys(r.search_key for r in search_keys(record_match_fields(records.where("city is null"))).orderBy("tier").collect()))
+    refused = json.dumps({"results": [], "status": "ZERO_RESULTS"})
+    found = json.dumps({"results": [{"id": "1", "place_id": "p", "name": "Zen", "types": ["establishment"]}], "status": "OK"})
+
+    def searches(answers):
+        results = spark.createDataFrame([(k, None, t) for k, t in answers.items()], "search_key string, fetched_at timestamp, response_json string")
+        frame = requests.unanswered_place_searches(records, golden, results)
+        plan = frame._jdf.queryExecution().executedPlan().toString()
+        assert "FileScan parquet" in plan and "ExistingRDD" not in plan  # records are grouped and looked up once
+        return sorted(tuple(r) for r in frame.collect())
+
+    all_bare = dict.fromkeys(bare, refused)
+    assert searches({}) == sorted([(keys[0], 2), (bare[0], 1)])
+    assert searches(all_bare | dict.fromkeys(keys[:4], refused)) == [(keys[4], 2)]
+    assert searches(all_bare | dict.fromkeys(keys[:4], refused) | {keys[4]: found}) == []
+    assert searches(all_bare | dict.fromkeys(keys, refused)) == []
